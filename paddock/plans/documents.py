@@ -39,15 +39,19 @@ def raw_documents(listing: DataFrame, schema: T.StructType | None = None,
                   loaded_at: _dt.datetime | str | None = None) -> DataFrame:
     """Parse every landed document; one row per listing row.
 
+    The load time is the listing's own ``load_date_time`` column when it has one (a replay
+    that stamps each row with the run that read it), else ``loaded_at`` for the whole run.
+
     Columns: source_path, source_file_name, source_file_load_date, load_date_time, reason,
     fields, payload, doc (the parsed struct, NULL unless the document fits).
     """
     parsed = parse_with_rescue(listing, "value", schema or race_document_schema())
+    stamp = F.col("load_date_time") if "load_date_time" in listing.columns else load_stamp(loaded_at)
     return parsed.select(
         "source_path",
         "source_file_name",
         "source_file_load_date",
-        load_stamp(loaded_at).alias("load_date_time"),
+        stamp.alias("load_date_time"),
         "reason",
         "fields",
         F.col("value").alias("payload"),

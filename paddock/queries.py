@@ -13,11 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import scd
-from paddock.plans import analysis, documents, flatten, model, summaries
+from paddock.operators import layout, scd
+from paddock.plans import analysis, documents, flatten, jobs, model, summaries
 from paddock.plans.race_run import RaceRun
 from paddock.functions.rescue import race_document_schema
 from paddock.sources import landing
+from paddock.session import scratch_dir
 from paddock.sources import fetch as fetching
 
 
@@ -65,6 +66,17 @@ def latest_file_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.latest_file_per_race(documents.valid_races(race_run(spark, tables_dir).valid_wide))
 
 
+def stream_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes that daily incremental ingest never read because their path had been seen."""
+    return landing.unread_writes(table(spark, tables_dir, "race_files"))
+
+
+def flattened_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared columns of the four flattened tables, taken from the checked plans over the data."""
+    rows = jobs.flattened_schemas(race_run(spark, tables_dir).valid_wide)
+    return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string")
+
+
 # --- flattened observations ---------------------------------------------------------------
 
 def race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,6 +152,14 @@ def mid_season_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.mid_season_transfers(race_run(spark, tables_dir).fact)
 
 
+def keyed_layout_write(spark: SparkSession, tables_dir: str, n_buckets: int = 64) -> DataFrame:
+    """Store the fact in ``n_buckets`` race_id buckets under the shared checkpoint folder, read it back."""
+    path = scratch_dir(spark, "keyed_layout_write")
+    fact = layout.with_bucket(race_run(spark, tables_dir).fact, ["race_id"], n_buckets)
+    layout.write_buckets(fact, path, ["race_id", "driver_id"])
+    return spark.read.parquet(path).select("race_id", "driver_id", "driver_race_points", layout.BUCKET)
+
+
 # --- summaries ----------------------------------------------------------------------------
 
 def driver_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,3 +215,8 @@ def fetch_live_api(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = table(spark, tables_dir, "fetch_requests")
     fetched = fetching.fetch_documents(requests, fetching.http_transport(timeout_seconds=2.0))
     return fetched.select("request_id", "url", "sent", "status_code", "ok", "body_bytes", "error")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+REFERENCE_SQL: dict[str, str] = {}

@@ -87,6 +87,40 @@ def file_selection(writes: DataFrame) -> DataFrame:
     )
 
 
+def first_reads(writes: DataFrame) -> DataFrame:
+    """Per ``.json`` path, the write a daily incremental reader read: the last write of the first
+    UTC day the path was written (it may be empty, in which case no document was read).
+
+    One aggregate with a partial step: the least (day, -time, -file_id) per path.
+    """
+    day = F.to_date(F.col("modified_at"))
+    order = F.struct(
+        day.alias("day"),
+        (-F.unix_micros(F.col("modified_at").cast("timestamp"))).alias("neg_time"),
+        (-F.col("file_id")).alias("neg_id"),
+    )
+    firsts = writes.where(F.col("path").endswith(DOCUMENT_SUFFIX)).groupBy("path").agg(
+        F.min(F.struct(order.alias("o"), F.col("file_id"))).alias("w")
+    )
+    return firsts.select("path", F.col("w.file_id").alias("read_file_id"), F.col("w.o.day").alias("read_day"))
+
+
+def unread_writes(writes: DataFrame) -> DataFrame:
+    """Non-empty ``.json`` writes that a daily incremental reader never read, because the path
+    had been seen; ``same_content`` tells whether the text equals what was read for the path."""
+    reads = first_reads(writes)
+    read_text = writes.select(F.col("file_id").alias("read_file_id"), "size_bytes", "content").where(
+        F.col("size_bytes") > 0
+    ).select("read_file_id", F.col("content").alias("read_content"))
+    resolved = reads.join(read_text, "read_file_id", "left")
+    candidates = writes.where(readable(F.col("path"), F.col("size_bytes")))
+    joined = candidates.join(resolved, "path", "left").where(
+        F.col("read_file_id").isNull() | (F.col("file_id") != F.col("read_file_id"))
+    )
+    same = F.coalesce(F.col("content") == F.col("read_content"), F.lit(False))
+    return joined.select("file_id", "path", "modified_at", same.alias("same_content"))
+
+
 def _relative(file_path: Column, root: str) -> Column:
     root_uri = "file:" + os.path.abspath(root) if "://" not in root and not root.startswith("file:") else root
     prefix = root_uri.rstrip("/") + "/"
@@ -116,12 +150,8 @@ def stream_directory(spark: SparkSession, root: str, max_files_per_trigger: int
 
     A path that was seen is never read again, even when it is overwritten later.
     """
-    text = spark.readStream.text(
-        root,
-        wholetext=True,
-        recursiveFileLookup=True,
-        pathGlobFilter="*" + DOCUMENT_SUFFIX,
-        maxFilesPerTrigger=max_files_per_trigger,
+    text = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(
+        root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*" + DOCUMENT_SUFFIX
     )
     return _listing_from_text(text, root)
 
