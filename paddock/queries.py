@@ -219,4 +219,101 @@ def fetch_live_api(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ------------------
 
-REFERENCE_SQL: dict[str, str] = {}
+# Latest event per user: greatest (ts, event_id, event_type, value, props), NULLs lowest.
+LATEST_EVENT_PER_USER_SQL = """
+SELECT user_id, event_id, ts, event_type, value, props FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, event_id DESC,
+         event_type DESC NULLS LAST, value DESC NULLS LAST, props DESC NULLS LAST) AS rn
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL) WHERE rn = 1
+"""
+
+_KEPT_EVENTS = """
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, ts ORDER BY event_id DESC,
+           event_type DESC NULLS LAST, value DESC NULLS LAST, props DESC NULLS LAST) AS rn
+    FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL) WHERE rn = 1)
+"""
+
+# Event-type history per user: a version opens when event_type changes (NULL equals NULL).
+EVENT_TYPE_HISTORY_SQL = _KEPT_EVENTS + """
+, marked AS (
+  SELECT *, lag(event_type) OVER w AS prev_type, row_number() OVER w AS pos
+  FROM kept WINDOW w AS (PARTITION BY user_id ORDER BY ts))
+, versions AS (SELECT * FROM marked WHERE pos = 1 OR prev_type IS DISTINCT FROM event_type)
+SELECT user_id, event_type, event_id, value, props, ts AS __START_AT,
+       lead(ts) OVER (PARTITION BY user_id ORDER BY ts) AS __END_AT
+FROM versions
+"""
+
+# Every kept (user, ts) row is a version.
+EVENT_ALL_VERSIONS_SQL = _KEPT_EVENTS + """
+SELECT user_id, event_type, event_id, value, props, ts AS __START_AT,
+       lead(ts) OVER (PARTITION BY user_id ORDER BY ts) AS __END_AT
+FROM kept
+"""
+
+OPEN_EVENT_VERSIONS_SQL = (
+    "SELECT user_id, event_type, event_id, value, props, __START_AT FROM ("
+    + EVENT_TYPE_HISTORY_SQL + ") WHERE __END_AT IS NULL"
+)
+
+# Per write: on disk (latest of its path) and read (on disk, '.json', not empty).
+LANDING_FILE_SELECTION_SQL = """
+SELECT file_id, path, rn = 1 AS on_disk, rn = 1 AND ends_with(path, '.json') AND size_bytes > 0 AS read
+FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) AS rn FROM race_files)
+"""
+
+# URL and last recorded answer per queued request.
+REQUEST_STATUS_SQL = """
+WITH last AS (
+  SELECT request_id, status_code, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC, status_code DESC NULLS LAST) AS rn
+    FROM api_responses) WHERE rn = 1),
+req AS (
+  SELECT *, CASE WHEN round IS NOT NULL
+           THEN regexp_replace(base_url, '/$', '') || '/' || season || '/' || round || '/race' END AS url
+  FROM fetch_requests)
+SELECT r.request_id, r.url, r.url IS NOT NULL AS sent,
+       CAST(CASE WHEN r.url IS NOT NULL THEN l.status_code END AS INTEGER) AS status_code,
+       coalesce(r.url IS NOT NULL AND l.status_code = 200, false) AS ok,
+       CAST(CASE WHEN r.url IS NOT NULL THEN strlen(l.body) END AS BIGINT) AS body_bytes
+FROM req r LEFT JOIN last l USING (request_id)
+"""
+
+# Non-empty .json writes never read by daily runs: not the last write of the path's first day.
+UNREAD_WRITES_SQL = """
+WITH j AS (SELECT * FROM race_files WHERE ends_with(path, '.json')),
+f AS (
+  SELECT path, file_id AS read_id, size_bytes AS read_size, content AS read_content FROM (
+    SELECT *, row_number() OVER (PARTITION BY path
+           ORDER BY CAST(timezone('UTC', modified_at) AS DATE), modified_at DESC, file_id DESC) AS rn
+    FROM j) WHERE rn = 1)
+SELECT j.file_id, j.path, j.modified_at,
+       coalesce(f.read_size > 0 AND j.content = f.read_content, false) AS same_content
+FROM j JOIN f USING (path) WHERE j.size_bytes > 0 AND j.file_id <> f.read_id
+"""
+
+# Read files whose text equals another read file's.
+DUPLICATE_FILES_SQL = """
+WITH disk AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) AS rn
+                 FROM race_files)
+  WHERE rn = 1 AND ends_with(path, '.json') AND size_bytes > 0),
+g AS (SELECT content, count(*) AS group_size, min(path) AS group_first_path FROM disk
+      GROUP BY content HAVING count(*) >= 2)
+SELECT d.path AS source_path, g.group_first_path, g.group_size FROM disk d JOIN g USING (content)
+"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "scd1_latest": LATEST_EVENT_PER_USER_SQL,
+    "incremental_scd1_events": LATEST_EVENT_PER_USER_SQL,
+    "scd2_history": EVENT_TYPE_HISTORY_SQL,
+    "incremental_scd2_events_late": EVENT_TYPE_HISTORY_SQL,
+    "scd2_all_columns": EVENT_ALL_VERSIONS_SQL,
+    "scd2_current": OPEN_EVENT_VERSIONS_SQL,
+    "file_selection": LANDING_FILE_SELECTION_SQL,
+    "fetch_documents": REQUEST_STATUS_SQL,
+    "stream_overwrites": UNREAD_WRITES_SQL,
+    "duplicate_content": DUPLICATE_FILES_SQL,
+}

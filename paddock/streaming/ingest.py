@@ -69,9 +69,7 @@ FLATTENED_DDL = {
     ),
 }
 
-WRITE_LOG_SCHEMA = T.StructType.fromDDL(
-    "file_id bigint, path string, modified_at timestamp, size_bytes bigint, content string, delivery_day date"
-)
+WRITE_LOG_SCHEMA = "file_id bigint, path string, modified_at timestamp, size_bytes bigint, content string, delivery_day date"
 TEAM_WATERMARK_DELAY = "1 hour"
 
 
@@ -92,10 +90,8 @@ def raw_stream_from_directory(spark: SparkSession, landing_root: str, loaded_at:
     return documents.raw_race_table(documents.raw_documents(listing, schema, loaded_at))
 
 
-_FIRST_READ_SCHEMA = T.StructType.fromDDL(
-    "path string, modified_at timestamp, size_bytes bigint, content string, delivery_day date"
-)
-_SEEN_SCHEMA = T.StructType.fromDDL("seen boolean")
+_FIRST_READ_SCHEMA = "path string, modified_at timestamp, size_bytes bigint, content string, delivery_day date"
+_SEEN_SCHEMA = "seen boolean"
 
 
 def _first_read_function():
