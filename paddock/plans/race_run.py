@@ -1,9 +1,14 @@
 """One batch run of the race model over a listing of landed documents, as lazy DataFrames.
 
-``RaceRun`` wires the stages together without storing anything: parse with rescue, split
-quarantine and valid, flatten, build dimensions and the fact, summarize. The stored jobs in
-``paddock.plans.jobs`` run the same functions but write every table; this class serves
-questions asked of one run, such as "which facts does the summary drop".
+``RaceRun`` wires the stages together: parse with rescue, split quarantine and valid, flatten,
+build dimensions and the fact, summarize. The stored jobs in ``paddock.plans.jobs`` run the
+same functions but write every table; this class serves questions asked of one run, such as
+"which facts does the summary drop".
+
+The parsed documents are materialized once with ``DataFrame.checkpoint`` (in the shared folder
+named by ``spark.checkpoint.dir``, when one is set). Without it, every consumer would parse the
+JSON again, and the optimizer would also copy the parse into the pushed-down quarantine/valid
+filter. Only quarantined documents keep their text in the checkpoint.
 """
 
 from __future__ import annotations
@@ -12,7 +17,8 @@ import datetime as _dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.plans import documents, flatten, model, summaries
@@ -21,15 +27,24 @@ from paddock.plans import documents, flatten, model, summaries
 DEFAULT_LOAD_TIME = _dt.datetime(2027, 1, 1, 0, 0, 0)
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 @dataclass
 class RaceRun:
     listing: DataFrame
     loaded_at: _dt.datetime | str | None = DEFAULT_LOAD_TIME
     schema: T.StructType | None = None
+    materialize: bool = True
 
     @cached_property
     def raw(self) -> DataFrame:
-        return documents.raw_documents(self.listing, self.schema, self.loaded_at)
+        raw = documents.raw_documents(self.listing, self.schema, self.loaded_at)
+        raw = raw.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+        if self.materialize and has_checkpoint_dir(self.listing.sparkSession):
+            raw = raw.checkpoint(eager=True)
+        return raw
 
     @cached_property
     def valid_wide(self) -> DataFrame:
