@@ -105,6 +105,21 @@ def first_reads(writes: DataFrame) -> DataFrame:
     return firsts.select("path", F.col("w.file_id").alias("read_file_id"), F.col("w.o.day").alias("read_day"))
 
 
+def daily_reads(writes: DataFrame) -> DataFrame:
+    """Batch form of the daily replay: the listing that daily runs read, each row stamped with
+    the end of the day it was read (``load_date_time``)."""
+    reads = first_reads(writes).select("read_file_id", "read_day")
+    rows = writes.join(reads, writes["file_id"] == reads["read_file_id"])
+    end_of_day = F.to_timestamp(F.date_add("read_day", 1)) - F.expr("INTERVAL 1 MICROSECOND")
+    return rows.where(F.col("size_bytes") > 0).select(
+        F.col("path").alias("source_path"),
+        file_name_of(F.col("path")).alias("source_file_name"),
+        F.col("modified_at").alias("source_file_load_date"),
+        F.col("content").alias("value"),
+        end_of_day.alias("load_date_time"),
+    )
+
+
 def unread_writes(writes: DataFrame) -> DataFrame:
     """Non-empty ``.json`` writes that a daily incremental reader never read, because the path
     had been seen; ``same_content`` tells whether the text equals what was read for the path."""
