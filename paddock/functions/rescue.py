@@ -13,6 +13,7 @@ Reasons, checked in this order:
 * ``unknown_field``  a key that the schema does not name, compared case-sensitively.
 
 Everything is built from Spark expressions: ``try_parse_json`` finds malformed text,
+trailing values and repeated keys,
 ``from_json`` with a corrupt-record column finds type mismatches, and the unknown-key walk
 casts the parsed variant to maps level by level while the plan is built from the schema.
 """
@@ -105,7 +106,10 @@ def parse_with_rescue(df: DataFrame, text_col: str = "value", schema: T.StructTy
     schema = schema or race_document_schema()
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
     text = F.col(text_col)
-    variant = F.try_parse_json(text)
+    # Parsed inside brackets, the text is exactly one JSON value when it gives one element:
+    # '{..} {..}' fails to parse and '{..}, {..}' gives two. Repeated keys also fail the parse.
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast("array<variant>")
+    variant = F.when(F.size(values) == 1, F.get(values, 0))
     parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     out = df.withColumn("__v", variant).withColumn("__j", parsed)
     malformed = F.col("__v").isNull()

@@ -21,6 +21,10 @@ CASES = {
     "ok": (json.dumps(BASE), None, []),
     "truncated": (json.dumps(BASE)[:-5], "malformed", []),
     "duplicate_key": ('{"season": 2024, "season": 2025}', "malformed", []),
+    "nested_duplicate_key": ('{"races": {"raceId": "a", "raceId": "b"}}', "malformed", []),
+    "two_values": ('{"season": 2024} {"season": 2025}', "malformed", []),
+    "two_values_comma": ('{"season": 2024}, {"season": 2025}', "malformed", []),
+    "blank": ("   ", "malformed", []),
     "fraction_points": (json.dumps(BASE).replace('"points": 25', '"points": 12.5'), "type_mismatch", []),
     "season_text": (json.dumps({**BASE, "season": "2024"}), "type_mismatch", []),
     "circuit_object": (json.dumps({"races": {"circuit": {"circuitId": "c1"}}}), "type_mismatch", []),
