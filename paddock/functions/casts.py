@@ -29,3 +29,18 @@ def strict_date(c: Column) -> Column:
 def narrow_int(c: Column) -> Column:
     """A bigint to int, NULL when it does not fit."""
     return c.try_cast("int")
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    days = F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(_MICROS_PER_DAY)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def utc_day_end(day: Column) -> Column:
+    """The last microsecond (UTC) of a calendar date."""
+    days = F.datediff(day, F.lit("1970-01-01").cast("date")).cast("long")
+    return F.timestamp_micros((days + 1) * F.lit(_MICROS_PER_DAY) - 1)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.functions.casts import utc_date
 from paddock.operators.scd import current
 from paddock.functions.rescue import parse_with_rescue
 
@@ -106,7 +107,7 @@ def unmatched_facts(fact: DataFrame, dim_drivers: DataFrame, dim_teams: DataFram
 
 def quarantine_report(raw: DataFrame) -> DataFrame:
     """Per UTC day of file time and reason: quarantined files and their share of that day's files."""
-    day = F.to_date(F.col("source_file_load_date"))
+    day = utc_date(F.col("source_file_load_date"))
     per_day = raw.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("day_files"))
     bad = raw.where(F.col("reason").isNotNull()).groupBy(day.alias("day"), "reason").agg(
         F.count(F.lit(1)).alias("files")

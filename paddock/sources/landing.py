@@ -34,6 +34,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.functions.casts import utc_date, utc_day_end
+
 LISTING_COLUMNS = ["source_path", "source_file_name", "source_file_load_date", "value"]
 DOCUMENT_SUFFIX = ".json"
 JSON_LINES_SEPARATOR = "\t"
@@ -93,7 +95,7 @@ def first_reads(writes: DataFrame) -> DataFrame:
 
     One aggregate with a partial step: the least (day, -time, -file_id) per path.
     """
-    day = F.to_date(F.col("modified_at"))
+    day = utc_date(F.col("modified_at"))
     order = F.struct(
         day.alias("day"),
         (-F.unix_micros(F.col("modified_at").cast("timestamp"))).alias("neg_time"),
@@ -110,7 +112,7 @@ def daily_reads(writes: DataFrame) -> DataFrame:
     the end of the day it was read (``load_date_time``)."""
     reads = first_reads(writes).select("read_file_id", "read_day")
     rows = writes.join(reads, writes["file_id"] == reads["read_file_id"])
-    end_of_day = F.to_timestamp(F.date_add("read_day", 1)) - F.expr("INTERVAL 1 MICROSECOND")
+    end_of_day = utc_day_end(F.col("read_day"))
     return rows.where(F.col("size_bytes") > 0).select(
         F.col("path").alias("source_path"),
         file_name_of(F.col("path")).alias("source_file_name"),

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from paddock.functions.casts import utc_day_end
 from paddock.operators.schema import declared, enforce
 from paddock.plans import documents, flatten
 from paddock.sources import landing
@@ -123,7 +124,7 @@ def raw_stream_from_write_log(spark: SparkSession, log_dir: str, max_files_per_t
     first = candidates.groupBy("path").applyInPandasWithState(
         _first_read_function(), _FIRST_READ_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    end_of_day = F.to_timestamp(F.date_add("delivery_day", 1)) - F.expr("INTERVAL 1 MICROSECOND")
+    end_of_day = utc_day_end(F.col("delivery_day"))
     listing = first.where(F.col("size_bytes") > 0).select(
         F.col("path").alias("source_path"),
         landing.file_name_of(F.col("path")).alias("source_file_name"),

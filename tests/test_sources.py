@@ -75,3 +75,17 @@ def test_daily_replay_reads_each_path_once_on_its_first_day(spark, tmp_path):
     assert reads == {"p.json": 2, "q.json": 4, "e.json": 5}
     unread = {r.file_id: r.same_content for r in landing.unread_writes(writes).collect()}
     assert unread == {1: False, 3: False, 6: False}
+
+
+def test_utc_days_ignore_the_session_time_zone(spark):
+    from paddock.functions.casts import utc_date, utc_day_end
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = spark.sql("SELECT timestamp'2025-01-02 01:30:00 UTC' AS t, date'2025-01-02' AS d").select(
+            utc_date(F.col("t")).alias("day"), F.unix_micros(utc_day_end(F.col("d"))).alias("end")
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert str(row.day) == "2025-01-02"
+    assert row.end == int(dt.datetime(2025, 1, 3, tzinfo=dt.timezone.utc).timestamp() * 1_000_000) - 1
