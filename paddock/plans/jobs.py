@@ -81,7 +81,7 @@ def table_counts(spark: SparkSession, table_root: str, names: list[str]) -> Data
 
 def ingest(spark: SparkSession, landing_root: str, table_root: str, checkpoint_root: str,
            loaded_at: _dt.datetime | str | None = None, schema: T.StructType | None = None,
-           max_files_per_trigger: int = 1000) -> DataFrame:
+           max_files_per_trigger: int = 10_000) -> DataFrame:
     """Read files landed since the last run and append them to the seven raw-zone tables."""
     stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     raw = streams.raw_stream_from_directory(spark, landing_root, stamp, max_files_per_trigger, schema)
@@ -273,17 +273,18 @@ def curate_incremental(spark: SparkSession, table_root: str, checkpoint_root: st
                        n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Apply the observation rows that arrived since the last run to the stored fact and dimensions.
 
-    One stream per target, each with its own checkpoint. The stored fact keeps its lineage
+    One stream per target, each with its own checkpoint; the four run concurrently. The stored fact keeps its lineage
     columns (path and array position) so that ties between a stored row and a new one are
     broken exactly as in one batch.
     """
-    incremental.run_stream(observation_stream(spark, table_root, "race_results_unnested"),
-                           os.path.join(checkpoint_root, "curate_fact"),
-                           fact_applier(spark, table_root, n_buckets), "curate_fact")
+    queries = [incremental.start_stream(observation_stream(spark, table_root, "race_results_unnested"),
+                                        os.path.join(checkpoint_root, "curate_fact"),
+                                        fact_applier(spark, table_root, n_buckets))]
     for dim, (source, _, _) in INCREMENTAL_DIMENSIONS.items():
-        incremental.run_stream(observation_stream(spark, table_root, source),
-                               os.path.join(checkpoint_root, f"curate_{dim}"),
-                               dimension_applier(spark, table_root, dim, n_buckets), f"curate_{dim}")
+        queries.append(incremental.start_stream(observation_stream(spark, table_root, source),
+                                                os.path.join(checkpoint_root, f"curate_{dim}"),
+                                                dimension_applier(spark, table_root, dim, n_buckets)))
+    streams.await_all(queries)
     return table_counts(spark, table_root, CURATED_TABLES)
 
 

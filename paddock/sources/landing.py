@@ -162,11 +162,26 @@ def scan_directory(spark: SparkSession, root: str) -> DataFrame:
     return _listing_from_text(text, root)
 
 
-def stream_directory(spark: SparkSession, root: str, max_files_per_trigger: int = 1000) -> DataFrame:
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def bound_listing_parallelism(spark: SparkSession) -> None:
+    """Cap the tasks of Spark's parallel file listing unless the session sets it.
+
+    A streaming file source lists the files of each micro-batch again; with the default cap of
+    10,000 that is one tiny task per file. A few tasks per core keep the listing distributed
+    without paying for thousands of tasks.
+    """
+    if spark.conf.get(LISTING_PARALLELISM, None) is None:
+        spark.conf.set(LISTING_PARALLELISM, str(max(8, 4 * spark.sparkContext.defaultParallelism)))
+
+
+def stream_directory(spark: SparkSession, root: str, max_files_per_trigger: int = 10_000) -> DataFrame:
     """Streaming listing: each micro-batch holds files not seen before by this query's checkpoint.
 
     A path that was seen is never read again, even when it is overwritten later.
     """
+    bound_listing_parallelism(spark)
     text = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(
         root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*" + DOCUMENT_SUFFIX
     )

@@ -75,13 +75,15 @@ def history_from_store(spark: SparkSession, store_path: str, build: Callable[[Da
     return build(spark.read.parquet(store_path).drop(BATCH_ID, layout.BUCKET))
 
 
-def run_stream(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None], name: str) -> None:
-    """Apply every new micro-batch of ``stream`` with ``apply`` and stop when nothing is new."""
-    query = (
+def start_stream(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]):
+    """Start applying every new micro-batch of ``stream`` with ``apply``; stops when nothing is new."""
+    return (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .queryName(f"{name}_{os.path.basename(os.path.dirname(checkpoint.rstrip('/')))}")
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+
+
+def run_stream(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None], name: str = "") -> None:
+    start_stream(stream, checkpoint, apply).awaitTermination()

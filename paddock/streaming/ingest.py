@@ -86,7 +86,7 @@ def flattened(valid_wide: DataFrame) -> dict[str, DataFrame]:
 
 
 def raw_stream_from_directory(spark: SparkSession, landing_root: str, loaded_at: _dt.datetime | str | None,
-                              max_files_per_trigger: int = 1000, schema: T.StructType | None = None) -> DataFrame:
+                              max_files_per_trigger: int = 10_000, schema: T.StructType | None = None) -> DataFrame:
     listing = landing.stream_directory(spark, landing_root, max_files_per_trigger)
     return documents.raw_race_table(documents.raw_documents(listing, schema, loaded_at))
 
@@ -135,17 +135,27 @@ def raw_stream_from_write_log(spark: SparkSession, log_dir: str, max_files_per_t
     return documents.raw_race_table(documents.raw_documents(listing, schema))
 
 
-def _run_sink(df: DataFrame, table_root: str, checkpoint_root: str, name: str) -> None:
-    query = (
+def _start_sink(df: DataFrame, table_root: str, checkpoint_root: str, name: str):
+    return (
         df.writeStream.format("parquet")
         .option("path", os.path.join(table_root, name))
         .option("checkpointLocation", os.path.join(checkpoint_root, name))
-        .queryName(f"{name}_{os.path.basename(checkpoint_root.rstrip('/'))}")
         .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+
+
+def await_all(queries: list) -> None:
+    """Wait for every query; if one fails, stop the others and raise its error."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    except Exception:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+        raise
 
 
 def _read_stream(spark: SparkSession, table_root: str, name: str, schema: T.StructType) -> DataFrame:
@@ -154,25 +164,32 @@ def _read_stream(spark: SparkSession, table_root: str, name: str, schema: T.Stru
 
 def fan_out(spark: SparkSession, raw_stream: DataFrame, table_root: str, checkpoint_root: str,
             loaded_at: _dt.datetime | str | None = None, only: set[str] | None = None) -> None:
-    """Run the seven streams once each (availableNow), in dependency order.
+    """Run the seven streams once each (availableNow), layer by layer.
 
-    ``only`` limits the run to some sinks (their upstream sinks always run first).
+    Streams of one layer read the same upstream sink and run concurrently; a layer starts when
+    the one before it has finished. ``only`` limits the run to some sinks (their upstream sinks
+    always run first).
     """
     wanted = set(only or RAW_TABLES)
     raw_schema = raw_stream.schema
-    _run_sink(raw_stream, table_root, checkpoint_root, "raw_race")
+    await_all([_start_sink(raw_stream, table_root, checkpoint_root, "raw_race")])
 
     raw = _read_stream(spark, table_root, "raw_race", raw_schema)
-    if "race_raw_quarantined" in wanted:
-        _run_sink(documents.quarantine_from_table(raw, loaded_at), table_root, checkpoint_root, "race_raw_quarantined")
     downstream = wanted & set(FLATTENED_DDL)
-    if "race_results_valid" not in wanted and not downstream:
-        return
+    layer = []
+    if "race_raw_quarantined" in wanted:
+        layer.append(_start_sink(documents.quarantine_from_table(raw, loaded_at), table_root, checkpoint_root,
+                                 "race_raw_quarantined"))
     valid = documents.valid_races_from_table(raw)
     valid_schema = valid.schema
-    _run_sink(valid, table_root, checkpoint_root, "race_results_valid")
+    if "race_results_valid" in wanted or downstream:
+        layer.append(_start_sink(valid, table_root, checkpoint_root, "race_results_valid"))
+    await_all(layer)
+    if not downstream:
+        return
 
     valid_stream = _read_stream(spark, table_root, "race_results_valid", valid_schema)
+    layer = []
     for name, df in flattened(valid_stream).items():
         if name not in downstream:
             continue
@@ -180,4 +197,5 @@ def fan_out(spark: SparkSession, raw_stream: DataFrame, table_root: str, checkpo
             df = df.withWatermark("load_date_time", TEAM_WATERMARK_DELAY).dropDuplicates(
                 [*flatten.TEAM_TUPLE, "load_date_time"]
             )
-        _run_sink(df, table_root, checkpoint_root, name)
+        layer.append(_start_sink(df, table_root, checkpoint_root, name))
+    await_all(layer)
