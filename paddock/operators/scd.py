@@ -11,12 +11,13 @@ before the shuffle (``max`` over a struct whose leading fields are the ordering)
 a large share of the rows, such as a race polled every few minutes, is collapsed map-side. Struct
 ordering compares field by field with NULL lowest, so the greatest struct is the winner of the
 tie-break, NULLs included. ``scd2`` then orders each key's distinct sequence values with window
-functions that share one shuffle by key.
+functions that share one shuffle by key, or, with ``chunk_by``, by (key, chunk of the sequence)
+so that one key with many distinct sequence values is still spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,7 +60,8 @@ def scd1(df: DataFrame, keys: Sequence[str], sequence_by: str, tiebreak: Sequenc
 
 
 def scd2(df: DataFrame, keys: Sequence[str], sequence_by: str, tiebreak: Sequence[str] = (),
-         track: Sequence[str] | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+         track: Sequence[str] | None = None, columns: Sequence[str] | None = None,
+         chunk_by: Callable[[Column], Column] | None = None) -> DataFrame:
     """History of ``columns`` per key, sequenced by ``sequence_by``.
 
     1. Rows with a NULL key or sequence are dropped (see ``rejects``).
@@ -68,20 +70,58 @@ def scd2(df: DataFrame, keys: Sequence[str], sequence_by: str, tiebreak: Sequenc
        is the key's first or a tracked column differs from the previous kept row's (NULL equals
        NULL); untracked columns come from the opening row.
     4. ``__START_AT`` is the opening sequence, ``__END_AT`` the next version's start.
+
+    ``chunk_by`` maps the sequence to a coarser chunk (for example its day). The windows then
+    partition by (key, chunk), so one key with a large share of the rows is spread over many
+    tasks; per-chunk summaries carry the previous row and the next start across chunk
+    boundaries. Without it, the windows partition by key, which suits keys whose number of
+    distinct sequence values is bounded (such as race dates).
     """
     columns = list(columns or [c for c in df.columns if c not in keys and c != sequence_by])
     kept_rows = df.where(_not_null([*keys, sequence_by]))
     payload = [c for c in columns if c not in keys and c not in tiebreak]
     kept = _latest(kept_rows, [*keys, sequence_by], tiebreak, payload)
-    by_key = Window.partitionBy(*keys).orderBy(sequence_by)
+    if chunk_by is not None:
+        versions = _chunked_versions(kept, list(keys), sequence_by, track, chunk_by)
+    else:
+        by_key = Window.partitionBy(*keys).orderBy(sequence_by)
+        if track is not None:
+            changed = F.lit(False)
+            for c in track:
+                changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(by_key))
+            opens = F.lag(sequence_by).over(by_key).isNull() | changed
+            kept = kept.withColumn("__opens", opens).where("__opens").drop("__opens")
+        versions = kept.withColumn(END, F.lead(sequence_by).over(by_key))
+    versions = versions.withColumnRenamed(sequence_by, START)
+    return versions.select(*keys, *[c for c in columns if c not in keys], START, END)
+
+
+_CHUNK = "__chunk"
+
+
+def _chunked_versions(kept: DataFrame, keys: list[str], seq: str, track: Sequence[str] | None,
+                      chunk_by: Callable[[Column], Column]) -> DataFrame:
+    kept = kept.withColumn(_CHUNK, chunk_by(F.col(seq)))
+    in_chunk = Window.partitionBy(*keys, _CHUNK).orderBy(seq)
+    across = Window.partitionBy(*keys).orderBy(_CHUNK)
     if track is not None:
+        last = kept.groupBy(*keys, _CHUNK).agg(F.max(F.struct(F.col(seq), *[F.col(c) for c in track])).alias("__last"))
+        before = last.select(*keys, _CHUNK, F.lag("__last").over(across).alias("__before"))
+        rows = kept.withColumn("__pos", F.row_number().over(in_chunk))
+        for c in track:
+            rows = rows.withColumn(f"__lag_{c}", F.lag(c).over(in_chunk))
+        rows = rows.join(before, [*keys, _CHUNK])
+        first_in_chunk = F.col("__pos") == 1
+        has_prev = ~first_in_chunk | F.col("__before").isNotNull()
         changed = F.lit(False)
         for c in track:
-            changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(by_key))
-        opens = F.lag(sequence_by).over(by_key).isNull() | changed
-        kept = kept.withColumn("__opens", opens).where("__opens").drop("__opens")
-    versions = kept.withColumn(END, F.lead(sequence_by).over(by_key)).withColumnRenamed(sequence_by, START)
-    return versions.select(*keys, *[c for c in columns if c not in keys], START, END)
+            prev = F.when(first_in_chunk, F.col("__before").getField(c)).otherwise(F.col(f"__lag_{c}"))
+            changed = changed | ~F.col(c).eqNullSafe(prev)
+        kept = rows.where(~has_prev | changed).drop("__pos", "__before", *[f"__lag_{c}" for c in track])
+    firsts = kept.groupBy(*keys, _CHUNK).agg(F.min(seq).alias("__first"))
+    following = firsts.select(*keys, _CHUNK, F.lead("__first").over(across).alias("__following"))
+    versions = kept.withColumn("__next", F.lead(seq).over(in_chunk)).join(following, [*keys, _CHUNK])
+    return versions.withColumn(END, F.coalesce("__next", "__following")).drop("__next", "__following", _CHUNK)
 
 
 def current(history: DataFrame) -> DataFrame:

@@ -207,10 +207,17 @@ def workflow(spark: SparkSession, requests: DataFrame, transport: fetching.Trans
 
 
 def ingest_write_log(spark: SparkSession, log_dir: str, table_root: str, checkpoint_root: str,
-                     schema: T.StructType | None = None, max_files_per_trigger: int = 50) -> DataFrame:
-    """Replay a delivered write log into the seven raw-zone tables, as daily runs would have read it."""
-    raw = streams.raw_stream_from_write_log(spark, log_dir, max_files_per_trigger, schema)
-    streams.fan_out(spark, raw, table_root, checkpoint_root)
+                     schema: T.StructType | None = None, max_files_per_trigger: int = 1000,
+                     only: set[str] | None = None) -> DataFrame:
+    """Replay a delivered write log into the seven raw-zone tables, as daily runs would have read it.
+
+    Deliveries must arrive in day order; ``only`` limits the run to some tables (see ``fan_out``).
+    """
+    reads_dir = os.path.join(checkpoint_root, "write_log_reads")
+    streams.resolve_write_log(spark, log_dir, reads_dir, os.path.join(checkpoint_root, "write_log"),
+                              max_files_per_trigger)
+    raw = streams.raw_stream_from_write_log(spark, reads_dir, schema=schema)
+    streams.fan_out(spark, raw, table_root, checkpoint_root, only=only)
     return table_counts(spark, table_root, streams.RAW_TABLES)
 
 

@@ -188,6 +188,11 @@ EVENT_TIEBREAK = ["event_id", "event_type", "value", "props"]
 EVENT_COLUMNS = ["user_id", "event_type", "event_id", "value", "props"]
 
 
+def event_day(ts):
+    """History windows over events partition by (user, day), so one busy user spreads out."""
+    return F.date_trunc("day", ts)
+
+
 def scd1_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = table(spark, tables_dir, "events")
     return scd.scd1(events, ["user_id"], "ts", EVENT_TIEBREAK,
@@ -196,12 +201,14 @@ def scd1_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = table(spark, tables_dir, "events")
-    return scd.scd2(events, ["user_id"], "ts", EVENT_TIEBREAK, track=["event_type"], columns=EVENT_COLUMNS)
+    return scd.scd2(events, ["user_id"], "ts", EVENT_TIEBREAK, track=["event_type"], columns=EVENT_COLUMNS,
+                    chunk_by=event_day)
 
 
 def scd2_all_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = table(spark, tables_dir, "events")
-    return scd.scd2(events, ["user_id"], "ts", EVENT_TIEBREAK, track=None, columns=EVENT_COLUMNS)
+    return scd.scd2(events, ["user_id"], "ts", EVENT_TIEBREAK, track=None, columns=EVENT_COLUMNS,
+                    chunk_by=event_day)
 
 
 def scd2_current(spark: SparkSession, tables_dir: str) -> DataFrame:

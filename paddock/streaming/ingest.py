@@ -15,24 +15,22 @@ The raw stream has two sources:
 
 * ``raw_stream_from_directory``: Spark's file source over a landing directory. A path is read
   the first time it is listed and never again, even when it is overwritten later.
-* ``raw_stream_from_write_log``: a log of file writes delivered as Parquet files (one or more per
-  day, with a ``delivery_day`` column). Each path is read once: on the first day it was
-  written, with its last content of that day, as a daily run would have found it; the load
-  time is the end of that day. A per-path flag in the state store remembers what was read, so
-  the answer does not depend on how days are grouped into runs or micro-batches.
+* ``resolve_write_log`` + ``raw_stream_from_write_log``: a log of file writes delivered as
+  Parquet files (with a ``delivery_day`` column). Each path is read once: on the first day it
+  was written, with its last content of that day, as a daily run would have found it; the load
+  time is the end of that day. Resolved paths are kept in a table, so the answer does not
+  depend on how days are grouped into runs or micro-batches, provided deliveries arrive in day
+  order.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paddock.functions.casts import utc_day_end
 from paddock.operators.schema import declared, enforce
@@ -91,46 +89,69 @@ def raw_stream_from_directory(spark: SparkSession, landing_root: str, loaded_at:
     return documents.raw_race_table(documents.raw_documents(listing, schema, loaded_at))
 
 
-_FIRST_READ_SCHEMA = "path string, modified_at timestamp, size_bytes bigint, content string, delivery_day date"
-_SEEN_SCHEMA = "seen boolean"
+RESOLVED_SCHEMA = "path string, modified_at timestamp, size_bytes bigint, content string, delivery_day date"
 
 
-def _first_read_function():
-    """Per path: the last write of its first delivery day, once; later writes are ignored.
+def resolve_write_log(spark: SparkSession, log_dir: str, reads_dir: str, checkpoint: str,
+                      max_files_per_trigger: int = 1000) -> None:
+    """Stage one of the write-log replay: which write of each new path a daily run read.
 
-    Built as a closure so that it is shipped to the Python workers by value.
+    Each micro-batch of the log is reduced per path to the last write of its first delivery
+    day (one aggregate, partial step before the shuffle, so a path written many times costs one
+    row per map task), paths already resolved by earlier batches are dropped with an anti-join,
+    and the rest is written to ``reads_dir/batch=<id>``; a replayed batch replaces its own
+    folder. Empty writes are kept, so their paths count as read.
     """
-    def first_read(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            return
-        first_day = rows["delivery_day"].min()
-        day_rows = rows[rows["delivery_day"] == first_day].sort_values(["modified_at", "file_id"])
-        state.update((True,))
-        yield day_rows.iloc[[-1]][["path", "modified_at", "size_bytes", "content", "delivery_day"]]
-
-    return first_read
-
-
-def raw_stream_from_write_log(spark: SparkSession, log_dir: str, max_files_per_trigger: int = 50,
-                              schema: T.StructType | None = None) -> DataFrame:
     log = (
         spark.readStream.schema(WRITE_LOG_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("recursiveFileLookup", "true")
         .parquet(log_dir)
     )
-    candidates = log.where(F.col("path").endswith(landing.DOCUMENT_SUFFIX))
-    first = candidates.groupBy("path").applyInPandasWithState(
-        _first_read_function(), _FIRST_READ_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        order = F.struct(
+            F.col("delivery_day").alias("day"),
+            (-F.unix_micros(F.col("modified_at"))).alias("neg_time"),
+            (-F.col("file_id")).alias("neg_id"),
+        )
+        first = batch.where(F.col("path").endswith(landing.DOCUMENT_SUFFIX)).groupBy("path").agg(
+            F.min(F.struct(order.alias("o"), "modified_at", "size_bytes", "content", "delivery_day")).alias("w")
+        ).select("path", "w.modified_at", "w.size_bytes", "w.content", "w.delivery_day")
+        if os.path.isdir(reads_dir) and any(n.startswith("batch=") for n in os.listdir(reads_dir)):
+            seen = spark.read.parquet(reads_dir).where(F.col("batch") < batch_id).select("path")
+            first = first.join(seen, "path", "left_anti")
+        (
+            first.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(reads_dir)
+        )
+
+    query = (
+        log.writeStream.foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def raw_stream_from_write_log(spark: SparkSession, reads_dir: str, max_files_per_trigger: int = 10_000,
+                              schema: T.StructType | None = None) -> DataFrame:
+    """Stage two: the resolved reads as the raw stream, stamped with the end of their day."""
+    bound_listing = landing.bound_listing_parallelism
+    bound_listing(spark)
+    reads = (
+        spark.readStream.schema(RESOLVED_SCHEMA)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true")
+        .parquet(reads_dir)
     )
-    end_of_day = utc_day_end(F.col("delivery_day"))
-    listing = first.where(F.col("size_bytes") > 0).select(
+    listing = reads.where(F.col("size_bytes") > 0).select(
         F.col("path").alias("source_path"),
         landing.file_name_of(F.col("path")).alias("source_file_name"),
         F.col("modified_at").alias("source_file_load_date"),
         F.col("content").alias("value"),
-        end_of_day.alias("load_date_time"),
+        utc_day_end(F.col("delivery_day")).alias("load_date_time"),
     )
     return documents.raw_race_table(documents.raw_documents(listing, schema))
 

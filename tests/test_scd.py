@@ -8,6 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import brute
+from pyspark.sql import functions as F
+
 from paddock.operators import scd
 
 SCHEMA = "k string, seq int, tie int, a string, b int"
@@ -27,6 +29,16 @@ def test_scd2_late_row_splits_and_rejoins(spark):
     assert [(r["a"], r[scd.START], r[scd.END]) for r in out] == [("A", 1, 2), ("B", 2, 3), ("A", 3, None)]
 
 
+def test_chunked_history_equals_plain_history(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/events.parquet")
+    args = dict(keys=["user_id"], sequence_by="ts", tiebreak=["event_id", "event_type", "value", "props"],
+                columns=["user_id", "event_type", "event_id", "value", "props"])
+    for track in (["event_type"], None):
+        plain = scd.scd2(events, track=track, **args)
+        chunked = scd.scd2(events, track=track, chunk_by=lambda ts: F.date_trunc("day", ts), **args)
+        assert sorted(plain.collect()) == sorted(chunked.collect())
+
+
 def test_null_equals_null_when_tracking(spark):
     rows = [("x", 1, 0, None, 0), ("x", 2, 0, None, 1)]
     out = scd.scd2(spark.createDataFrame(rows, SCHEMA), ["k"], "seq", [], track=["a"], columns=["k", "a", "b"])
@@ -43,13 +55,18 @@ row = st.tuples(st.sampled_from(["k1", "k2", None]), st.one_of(st.none(), st.int
                 st.integers(0, 2), st.sampled_from(["A", "B", None]), st.one_of(st.none(), st.integers(0, 2)))
 
 
+def _by_pairs(seq):
+    return F.floor(seq / 2)
+
+
 @settings(max_examples=15, deadline=None)
-@given(st.lists(row, max_size=25), st.booleans())
-def test_scd2_matches_plain_rules(spark, rows, tracked):
+@given(st.lists(row, max_size=25), st.booleans(), st.booleans())
+def test_scd2_matches_plain_rules(spark, rows, tracked, chunked):
     df = spark.createDataFrame(rows, SCHEMA)
     track = ["a"] if tracked else None
     got = sorted((tuple(r) for r in scd.scd2(df, ["k"], "seq", ["tie", "a", "b"], track=track,
-                                              columns=["k", "a", "b", "tie"]).collect()), key=repr)
+                                              columns=["k", "a", "b", "tie"],
+                                              chunk_by=_by_pairs if chunked else None).collect()), key=repr)
     dicts = [dict(zip(["k", "seq", "tie", "a", "b"], r)) for r in rows]
     assert got == brute.scd2_versions(dicts, "k", "seq", ["tie", "a", "b"], track, ["a", "b", "tie"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans import documents
 from paddock.sources import landing
-from paddock.streaming import ingest as streams
+from paddock.plans import jobs
 
 WRITES = "file_id bigint, path string, modified_at timestamp, size_bytes bigint, content string"
 
@@ -63,11 +63,9 @@ def test_daily_replay_reads_each_path_once_on_its_first_day(spark, tmp_path):
     log = writes.withColumn("delivery_day", F.to_date("modified_at"))
     log.where(F.col("delivery_day") == F.lit(d1.date())).write.parquet(str(tmp_path / "log" / "run=0"))
     table_root, ck = str(tmp_path / "tables"), str(tmp_path / "ck")
-    streams.fan_out(spark, streams.raw_stream_from_write_log(spark, str(tmp_path / "log")), table_root, ck,
-                    only={"raw_race"})
+    jobs.ingest_write_log(spark, str(tmp_path / "log"), table_root, ck, only={"raw_race"})
     log.where(F.col("delivery_day") == F.lit(d2.date())).write.parquet(str(tmp_path / "log" / "run=1"))
-    streams.fan_out(spark, streams.raw_stream_from_write_log(spark, str(tmp_path / "log")), table_root, ck,
-                    only={"raw_race"})
+    jobs.ingest_write_log(spark, str(tmp_path / "log"), table_root, ck, only={"raw_race"})
     raw = {r.source_path: (r.season, str(r.load_date_time.date()))
            for r in spark.read.parquet(table_root + "/raw_race").collect()}
     assert raw == {"p.json": (2, "2025-01-01"), "q.json": (4, "2025-01-02")}
