@@ -122,3 +122,27 @@ def replay_quarantine(quarantined: DataFrame, schema: T.StructType) -> DataFrame
     rows = quarantined.select("source_path", F.col("reason").alias("old_reason"), F.col("payload").alias("value"))
     reparsed = parse_with_rescue(rows, "value", schema)
     return reparsed.select("source_path", "old_reason", F.col("reason").alias("new_reason"))
+
+
+def fetch_attempts(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per queued request: how many answers it got, the final status, and the wait until it.
+
+    The final answer is the one with the greatest attempt. Answers to unknown requests are
+    ignored; a request without answers has zero attempts and NULL status.
+    """
+    per_request = responses.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max(F.struct("attempt", "status_code", "received_at")).alias("last"),
+        F.count_if(F.col("status_code").isNull()).alias("timeouts"),
+    )
+    joined = requests.select("request_id", "series", "season", "round", "requested_at").join(
+        per_request, "request_id", "left"
+    )
+    wait = F.unix_micros(F.col("last.received_at")) - F.unix_micros(F.col("requested_at"))
+    return joined.select(
+        "request_id", "series", "season", "round",
+        F.coalesce(F.col("attempts"), F.lit(0)).alias("attempts"),
+        F.coalesce(F.col("timeouts"), F.lit(0)).alias("timeouts"),
+        F.col("last.status_code").alias("final_status"),
+        (wait / F.lit(1_000_000.0)).alias("seconds_to_final"),
+    )

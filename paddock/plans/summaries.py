@@ -99,3 +99,20 @@ def standings(driver_summary_df: DataFrame) -> DataFrame:
     return driver_summary_df.select(
         "season_year", "driver_id", "team_id", "driver_name", "team_name", "wins", "podiums", "total_points"
     ).orderBy(F.col("total_points").desc_nulls_last(), "season_year", "driver_id", "team_id")
+
+
+def driver_career(fact: DataFrame, dim_drivers: DataFrame) -> DataFrame:
+    """Per driver over all seasons and teams: races, wins, podiums, points and seasons active."""
+    pos = finish_position(F.col("driver_race_final_position"))
+    facts = fact.select("driver_id", "race_id", "season_year", "team_id", "driver_race_points", pos.alias("pos"))
+    joined = facts.join(_current_names(dim_drivers, "driver_id", "driver_name"), "driver_id")
+    return joined.groupBy("driver_id", "driver_name").agg(
+        F.count_distinct("race_id").alias("races_entered"),
+        F.count_if(F.col("pos") == 1).alias("wins"),
+        F.count_if(F.col("pos") <= 3).alias("podiums"),
+        F.sum(F.col("driver_race_points").cast("double")).alias("total_points"),
+        F.count_distinct("season_year").alias("seasons"),
+        F.min("season_year").alias("first_season"),
+        F.max("season_year").alias("last_season"),
+        F.count_distinct("team_id").alias("teams"),
+    )

@@ -18,7 +18,6 @@ from paddock.plans import analysis, documents, flatten, jobs, model, summaries
 from paddock.plans.race_run import RaceRun
 from paddock.functions.rescue import race_document_schema
 from paddock.sources import landing
-from paddock.session import scratch_dir
 from paddock.sources import fetch as fetching
 
 
@@ -152,9 +151,8 @@ def mid_season_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.mid_season_transfers(race_run(spark, tables_dir).fact)
 
 
-def keyed_layout_write(spark: SparkSession, tables_dir: str, n_buckets: int = 64) -> DataFrame:
-    """Store the fact in ``n_buckets`` race_id buckets under the shared checkpoint folder, read it back."""
-    path = scratch_dir(spark, "keyed_layout_write")
+def keyed_layout_write(spark: SparkSession, tables_dir: str, path: str, n_buckets: int = 64) -> DataFrame:
+    """Store the fact at ``path`` in ``n_buckets`` race_id buckets and read it back."""
     fact = layout.with_bucket(race_run(spark, tables_dir).fact, ["race_id"], n_buckets)
     layout.write_buckets(fact, path, ["race_id", "driver_id"])
     return spark.read.parquet(path).select("race_id", "driver_id", "driver_race_points", layout.BUCKET)
@@ -182,6 +180,15 @@ def standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.standings(race_run(spark, tables_dir).driver_summary())
 
 
+def driver_career(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = race_run(spark, tables_dir)
+    return summaries.driver_career(run.fact, run.dim_drivers)
+
+
+def fetch_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.fetch_attempts(table(spark, tables_dir, "fetch_requests"), table(spark, tables_dir, "api_responses"))
+
+
 # --- generic slowly changing dimensions over events ---------------------------------------
 
 EVENT_TIEBREAK = ["event_id", "event_type", "value", "props"]
@@ -312,7 +319,20 @@ g AS (SELECT content, count(*) AS group_size, min(path) AS group_first_path FROM
 SELECT d.path AS source_path, g.group_first_path, g.group_size FROM disk d JOIN g USING (content)
 """
 
+# Attempts, timeouts, final status and wait per queued request.
+FETCH_ATTEMPTS_SQL = """
+WITH a AS (
+  SELECT request_id, count(*) AS attempts, count(*) FILTER (WHERE status_code IS NULL) AS timeouts,
+         arg_max(status_code, attempt) AS final_status, arg_max(received_at, attempt) AS last_at
+  FROM api_responses GROUP BY request_id)
+SELECT r.request_id, r.series, r.season, r.round, coalesce(a.attempts, 0) AS attempts,
+       coalesce(a.timeouts, 0) AS timeouts, a.final_status,
+       (epoch_us(a.last_at) - epoch_us(r.requested_at)) / 1000000.0 AS seconds_to_final
+FROM fetch_requests r LEFT JOIN a USING (request_id)
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "fetch_attempts": FETCH_ATTEMPTS_SQL,
     "scd1_latest": LATEST_EVENT_PER_USER_SQL,
     "incremental_scd1_events": LATEST_EVENT_PER_USER_SQL,
     "scd2_history": EVENT_TYPE_HISTORY_SQL,

@@ -32,10 +32,10 @@ def con(sf001):
 
 
 BATCH_QUERIES = ["scd1_latest", "scd2_history", "scd2_all_columns", "scd2_current", "file_selection",
-                 "fetch_documents", "stream_overwrites", "duplicate_content"]
+                 "stream_overwrites", "duplicate_content", "fetch_attempts"]
 
 
-@pytest.mark.parametrize("name", [n for n in BATCH_QUERIES if n != "fetch_documents"])
+@pytest.mark.parametrize("name", BATCH_QUERIES)
 def test_query_equals_reference_sql(spark, con, sf001, name):
     expected = sorted((tuple(_norm(x) for x in r) for r in con.sql(q.REFERENCE_SQL[name]).fetchall()), key=repr)
     got = sorted((tuple(_norm(x) for x in r) for r in getattr(q, name)(spark, sf001).collect()), key=repr)
