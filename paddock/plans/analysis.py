@@ -58,18 +58,26 @@ def late_observations(race_drivers: DataFrame) -> DataFrame:
     """Driver rows loaded after a later race of the same driver had been loaded.
 
     ``latest_before`` is the greatest race date among the driver's rows with a strictly smaller
-    file time: a running maximum over a range frame ordered by file time in microseconds.
+    file time. It is the greater of two parts, so that no window holds all rows of one driver:
+    a running maximum inside (driver, UTC day of the file time) over a range frame, and the
+    maximum of all earlier days from a per-(driver, day) table with one row per day.
     """
-    rows = race_drivers.where(F.col("driver_id").isNotNull() & F.col("race_date").isNotNull())
-    w = (
-        Window.partitionBy("driver_id")
-        .orderBy(F.unix_micros(F.col("source_file_load_date").cast("timestamp")))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    with_before = rows.withColumn("latest_before", F.max("race_date").over(w))
-    return with_before.where(F.col("latest_before") > F.col("race_date")).select(
-        "source_path", "result_index", "driver_id", "race_date", "latest_before"
+    rows = race_drivers.where(F.col("driver_id").isNotNull() & F.col("race_date").isNotNull()).withColumn(
+        "__day", utc_date(F.col("source_file_load_date"))
+    ).withColumn("__t", F.unix_micros(F.col("source_file_load_date").cast("timestamp")))
+    same_day = Window.partitionBy("driver_id", "__day").orderBy("__t").rangeBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("driver_id", "__day").agg(F.max("race_date").alias("__day_max"))
+    earlier = days.select(
+        "driver_id", "__day",
+        F.max("__day_max").over(
+            Window.partitionBy("driver_id").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("__earlier"),
     )
+    with_before = rows.withColumn("__within", F.max("race_date").over(same_day)).join(earlier, ["driver_id", "__day"])
+    latest_before = F.greatest(F.col("__within"), F.col("__earlier"))
+    return with_before.withColumn("latest_before", latest_before).where(
+        F.col("latest_before") > F.col("race_date")
+    ).select("source_path", "result_index", "driver_id", "race_date", "latest_before")
 
 
 def mid_season_transfers(fact: DataFrame) -> DataFrame:

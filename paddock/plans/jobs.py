@@ -165,14 +165,19 @@ def run_chain(steps: list[tuple[str, Callable[[], DataFrame]]]) -> list[DataFram
 
 
 def full_run(spark: SparkSession, landing_root: str, table_root: str, checkpoint_root: str,
-             loaded_at: _dt.datetime | str | None = None, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+             loaded_at: _dt.datetime | str | None = None, n_buckets: int = DEFAULT_BUCKETS,
+             hold_lock: bool = True) -> DataFrame:
     """Ingest, curate and summarize, one writer at a time; returns counts of all 14 tables."""
-    with single_writer(table_root):
-        run_chain([
-            ("ingest", lambda: ingest(spark, landing_root, table_root, checkpoint_root, loaded_at)),
-            ("curate", lambda: curate(spark, table_root, n_buckets)),
-            ("summarize", lambda: summarize(spark, table_root, loaded_at)),
-        ])
+    steps = [
+        ("ingest", lambda: ingest(spark, landing_root, table_root, checkpoint_root, loaded_at)),
+        ("curate", lambda: curate(spark, table_root, n_buckets)),
+        ("summarize", lambda: summarize(spark, table_root, loaded_at)),
+    ]
+    if hold_lock:
+        with single_writer(table_root):
+            run_chain(steps)
+    else:
+        run_chain(steps)
     return table_counts(spark, table_root, streams.RAW_TABLES + CURATED_TABLES + SUMMARY_TABLES)
 
 
@@ -196,13 +201,21 @@ def fetch_and_land(spark: SparkSession, requests: DataFrame, transport: fetching
 def workflow(spark: SparkSession, requests: DataFrame, transport: fetching.Transport, landing_root: str,
              table_root: str, checkpoint_root: str, fetched_subdir: str = "fetched",
              loaded_at: _dt.datetime | str | None = None, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Fetch and land into ``landing_root/fetched_subdir``, then run ``full_run`` over the landing root."""
+    """Fetch and land into ``landing_root/fetched_subdir``, then ingest, curate and summarize.
+
+    The whole workflow holds the single-writer lock; each task starts only after the previous
+    one succeeded, and nothing is retried.
+    """
     run_root = os.path.join(checkpoint_root, "fetch_run")
-    fetched = fetch_and_land(spark, requests, transport, os.path.join(landing_root, fetched_subdir), run_root)
+    with single_writer(table_root):
+        fetched = run_chain([(
+            "fetch_and_land",
+            lambda: fetch_and_land(spark, requests, transport, os.path.join(landing_root, fetched_subdir), run_root),
+        )])[0]
+        counts = full_run(spark, landing_root, table_root, checkpoint_root, loaded_at, n_buckets, hold_lock=False)
     landed_files = fetched.where(F.col("landed_path").isNotNull()).agg(
         F.count_distinct("landed_path").alias("rows")
     ).select(F.lit("landed_files").alias("table_name"), "rows")
-    counts = full_run(spark, landing_root, table_root, checkpoint_root, loaded_at, n_buckets)
     return landed_files.unionByName(counts)
 
 
