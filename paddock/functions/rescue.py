@@ -73,22 +73,23 @@ def _replace_type(dt: T.DataType, path: tuple[str, ...], new: T.DataType) -> T.D
     return T.StructType(fields)
 
 
-def _unknown_paths(v: Column, st: T.StructType, prefix: str) -> Column:
-    """Outermost unknown keys under variant ``v`` (an object of type ``st``), as dotted paths."""
-    obj = v.try_cast("map<string,variant>")
+def _unknown_paths(obj: Column, st: T.StructType, prefix: str) -> Column:
+    """Outermost unknown keys of ``obj`` (a variant object cast to a map; type ``st``) as paths.
+
+    Arrays of objects are cast straight to arrays of maps, so each element is copied once.
+    """
     expected = F.array(*[F.lit(f.name) for f in st.fields])
     own = F.transform(F.array_except(F.coalesce(F.map_keys(obj), F.array().cast("array<string>")), expected),
                       lambda k: F.concat(F.lit(prefix), k))
     parts = [own]
     for f in st.fields:
-        child = obj.getItem(f.name)
         dt = f.dataType
         if isinstance(dt, T.StructType):
+            child = obj.getItem(f.name).try_cast("map<string,variant>")
             parts.append(_unknown_paths(child, dt, f"{prefix}{f.name}."))
         elif isinstance(dt, T.ArrayType) and isinstance(dt.elementType, T.StructType):
-            elem_type = dt.elementType
-            items = child.try_cast("array<variant>")
-            nested = F.flatten(F.transform(items, _element_walker(elem_type, f"{prefix}{f.name}[].")))
+            items = obj.getItem(f.name).try_cast("array<map<string,variant>>")
+            nested = F.flatten(F.transform(items, _element_walker(dt.elementType, f"{prefix}{f.name}[].")))
             parts.append(F.coalesce(nested, F.array().cast("array<string>")))
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
@@ -114,7 +115,7 @@ def parse_with_rescue(df: DataFrame, text_col: str = "value", schema: T.StructTy
     out = df.withColumn("__v", variant).withColumn("__j", parsed)
     malformed = F.col("__v").isNull()
     mismatch = F.col("__j").isNull() | F.col(f"__j.{_CORRUPT}").isNotNull()
-    unknown = F.array_sort(F.array_distinct(_unknown_paths(F.col("__v"), schema, "")))
+    unknown = F.array_sort(F.array_distinct(_unknown_paths(F.col("__v").try_cast("map<string,variant>"), schema, "")))
     empty = F.array().cast("array<string>")
     out = out.withColumn(
         "fields", F.when(malformed | mismatch, empty).otherwise(unknown)
