@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,9 +42,3 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
-
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run of one job."""
-    root = checkpoint_root(spark)
-    return os.path.join(root.removeprefix("file:"), f"{name}-{uuid.uuid4().hex[:12]}")
