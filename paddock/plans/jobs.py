@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from paddock.operators import layout
 from paddock.plans import model, summaries
+from paddock.session import has_data
 from paddock.sources import fetch as fetching
 from paddock.streaming import incremental
 from paddock.streaming import ingest as streams
@@ -67,8 +68,7 @@ def table_counts(spark: SparkSession, table_root: str, names: list[str]) -> Data
     """(table_name, rows) per stored table; a table that was never written counts 0 rows."""
     parts = []
     for name in names:
-        path = table_path(table_root, name)
-        if os.path.isdir(path) and any(not f.startswith((".", "_")) for f in os.listdir(path)):
+        if has_data(spark, table_path(table_root, name)):
             counted = read_table(spark, table_root, name).agg(F.count(F.lit(1)).alias("rows"))
         else:
             counted = spark.range(1).select(F.lit(0).cast("bigint").alias("rows"))

@@ -42,3 +42,17 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and holds anything besides hidden and metadata entries.
+
+    Uses the Hadoop file system of the path, so it works for local folders, HDFS and object
+    stores alike.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return False
+    return any(not status.getPath().getName().startswith(("_", ".")) for status in fs.listStatus(hadoop_path))

@@ -18,21 +18,17 @@ with the tables. Every write goes through ``DataFrame.checkpoint`` (the shared f
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import layout, scd
+from paddock.session import has_data
 
 BATCH_ID = "batch_id"
 
 
-def _exists(path: str) -> bool:
-    return os.path.isdir(path) and any(not f.startswith((".", "_")) for f in os.listdir(path))
-
-
 def _touched(batch: DataFrame) -> DataFrame:
     return batch.select(layout.BUCKET).distinct()
 
@@ -41,7 +37,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target_path: str, keys:
                  tiebreak: Sequence[str], n_buckets: int, sort_by: Sequence[str]) -> None:
     """Apply one batch to a bucketed latest-state table."""
     rows = layout.with_bucket(batch.where(scd._not_null([*keys, sequence_by])), keys, n_buckets)
-    if _exists(target_path):
+    if has_data(spark, target_path):
         stored = spark.read.parquet(target_path).join(F.broadcast(_touched(rows)), layout.BUCKET, "left_semi")
         rows = rows.unionByName(stored.select(*rows.columns))
     merged = scd.scd1(rows, keys, sequence_by, tiebreak, columns=rows.columns).checkpoint()

@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from paddock.functions.casts import utc_day_end
 from paddock.operators.schema import declared, enforce
 from paddock.plans import documents, flatten
+from paddock.session import has_data
 from paddock.sources import landing
 
 RAW_TABLES = [
@@ -118,7 +119,7 @@ def resolve_write_log(spark: SparkSession, log_dir: str, reads_dir: str, checkpo
         first = batch.where(F.col("path").endswith(landing.DOCUMENT_SUFFIX)).groupBy("path").agg(
             F.min(F.struct(order.alias("o"), "modified_at", "size_bytes", "content", "delivery_day")).alias("w")
         ).select("path", "w.modified_at", "w.size_bytes", "w.content", "w.delivery_day")
-        if os.path.isdir(reads_dir) and any(n.startswith("batch=") for n in os.listdir(reads_dir)):
+        if has_data(spark, reads_dir):
             seen = spark.read.parquet(reads_dir).where(F.col("batch") < batch_id).select("path")
             first = first.join(seen, "path", "left_anti")
         (
