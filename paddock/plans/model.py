@@ -4,8 +4,8 @@ Dimensions are sequenced by race date, so a race that arrives late takes its pla
 the fact is sequenced by load time, so the most recently loaded document wins. Ties on the
 sequence are broken by file time, then path, then position in the results array.
 
-By default every kept row opens a version (``track=None``), as the source system's change flow
-does; pass ``track`` to keep compact history that opens a version only on a change.
+By default every kept row opens a version (``track=None``); pass ``track`` to keep compact
+history that opens a version only on a change.
 """
 
 from __future__ import annotations

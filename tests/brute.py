@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used by the tests (small inputs only)."""
+"""Plain-Python versions of the rules, used by the tests (small inputs only)."""
 
 from __future__ import annotations
 
