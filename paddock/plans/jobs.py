@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.operators import layout
-from paddock.plans import model, summaries
+from paddock.plans import flatten, model, summaries
 from paddock.session import has_data
 from paddock.sources import fetch as fetching
 from paddock.streaming import incremental
@@ -90,9 +90,13 @@ def ingest(spark: SparkSession, landing_root: str, table_root: str, checkpoint_r
 
 
 def curated_frames(spark: SparkSession, table_root: str) -> dict[str, DataFrame]:
-    """Dimensions and fact computed from the stored observation tables (every race a version)."""
+    """Dimensions and fact computed from the stored observation tables (every race a version).
+
+    Team history reads the team of every result from the stored valid documents, which keep the
+    file time, path and array position that break ties between tuples of one race date.
+    """
     drivers = read_table(spark, table_root, "race_drivers")
-    teams = read_table(spark, table_root, "race_teams")
+    teams = flatten.team_observations(read_table(spark, table_root, "race_results_valid"))
     circuits = read_table(spark, table_root, "race_circuits")
     results = read_table(spark, table_root, "race_results_unnested")
     return {
@@ -236,11 +240,16 @@ def ingest_write_log(spark: SparkSession, log_dir: str, table_root: str, checkpo
 
 FACT_TIEBREAK = ["source_file_load_date", "source_path", "result_index"]
 
-# Observation stores and builders of the incrementally kept dimensions.
+def _as_is(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+# Per incrementally kept dimension: source table, keys, history builder, and the observation
+# rows taken from a batch of the source.
 INCREMENTAL_DIMENSIONS = {
-    "dim_drivers": ("race_drivers", ["driver_id"], model.dim_drivers),
-    "dim_teams": ("race_teams", ["team_id"], model.dim_teams),
-    "dim_circuits": ("race_circuits", ["circuit_id"], model.dim_circuits),
+    "dim_drivers": ("race_drivers", ["driver_id"], model.dim_drivers, _as_is),
+    "dim_teams": ("race_results_valid", ["team_id"], model.dim_teams, flatten.team_observations),
+    "dim_circuits": ("race_circuits", ["circuit_id"], model.dim_circuits, _as_is),
 }
 
 
@@ -267,14 +276,14 @@ def fact_applier(spark: SparkSession, table_root: str, n_buckets: int = DEFAULT_
 
 def dimension_applier(spark: SparkSession, table_root: str, dim: str, n_buckets: int = DEFAULT_BUCKETS):
     """Append a batch of observations to a dimension's store and rebuild the touched buckets."""
-    _, keys, build = INCREMENTAL_DIMENSIONS[dim]
+    _, keys, build, observe = INCREMENTAL_DIMENSIONS[dim]
     store = observation_store(table_root, dim)
 
     def bucketed(obs: DataFrame) -> DataFrame:
         return build(obs).withColumn(layout.BUCKET, layout.bucket_of(keys, n_buckets))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = incremental.append_observations(batch, batch_id, store, keys, n_buckets)
+        rows = incremental.append_observations(observe(batch), batch_id, store, keys, n_buckets)
         incremental.recompute_history(spark, rows, store, table_path(table_root, dim), bucketed, [*keys, "__START_AT"])
     return apply
 
@@ -284,7 +293,7 @@ def apply_observations(spark: SparkSession, table_root: str, frames: dict[str, D
     """Apply one delivery of observation rows (keyed by source table name) outside a stream."""
     if "race_results_unnested" in frames:
         fact_applier(spark, table_root, n_buckets)(frames["race_results_unnested"], batch_id)
-    for dim, (source, _, _) in INCREMENTAL_DIMENSIONS.items():
+    for dim, (source, _, _, _) in INCREMENTAL_DIMENSIONS.items():
         if source in frames:
             dimension_applier(spark, table_root, dim, n_buckets)(frames[source], batch_id)
 
@@ -300,7 +309,7 @@ def curate_incremental(spark: SparkSession, table_root: str, checkpoint_root: st
     queries = [incremental.start_stream(observation_stream(spark, table_root, "race_results_unnested"),
                                         os.path.join(checkpoint_root, "curate_fact"),
                                         fact_applier(spark, table_root, n_buckets))]
-    for dim, (source, _, _) in INCREMENTAL_DIMENSIONS.items():
+    for dim, (source, _, _, _) in INCREMENTAL_DIMENSIONS.items():
         queries.append(incremental.start_stream(observation_stream(spark, table_root, source),
                                                 os.path.join(checkpoint_root, f"curate_{dim}"),
                                                 dimension_applier(spark, table_root, dim, n_buckets)))
