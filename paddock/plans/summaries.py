@@ -116,3 +116,22 @@ def driver_career(fact: DataFrame, dim_drivers: DataFrame) -> DataFrame:
         F.max("season_year").alias("last_season"),
         F.count_distinct("team_id").alias("teams"),
     )
+
+
+def circuit_winners(fact: DataFrame, dim_drivers: DataFrame, dim_teams: DataFrame,
+                    dim_circuits: DataFrame) -> DataFrame:
+    """Every race won at each current circuit: season, race, date, winner and team, current names.
+
+    A race with two classified winners (a dead heat) gives two rows.
+    """
+    wins = fact.where(finish_position(F.col("driver_race_final_position")) == 1).select(
+        "circuit_id", "season_year", "race_id", "race_date", "driver_id", "team_id"
+    )
+    circuits = current(dim_circuits).select("circuit_id", F.col("name").alias("circuit_name"))
+    return (
+        wins.join(circuits, "circuit_id")
+        .join(_current_names(dim_drivers, "driver_id", "driver_name"), "driver_id", "left")
+        .join(_current_names(dim_teams, "team_id", "team_name"), "team_id", "left")
+        .select("circuit_id", "circuit_name", "season_year", "race_id", "race_date", "driver_id", "driver_name",
+                "team_id", "team_name")
+    )

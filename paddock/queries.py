@@ -185,6 +185,11 @@ def driver_career(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.driver_career(run.fact, run.dim_drivers)
 
 
+def circuit_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = race_run(spark, tables_dir)
+    return summaries.circuit_winners(run.fact, run.dim_drivers, run.dim_teams, run.dim_circuits)
+
+
 def fetch_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.fetch_attempts(table(spark, tables_dir, "fetch_requests"), table(spark, tables_dir, "api_responses"))
 

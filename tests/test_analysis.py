@@ -61,3 +61,11 @@ def test_quarantine_report_shares(spark, sf001):
     raw = q.race_run(spark, sf001).raw
     assert report.agg(F.sum("files")).first()[0] == raw.where("reason IS NOT NULL").count()
     assert report.where("share <= 0 OR share > 1").count() == 0
+
+
+def test_circuit_winners(run):
+    from paddock.plans import summaries
+
+    got = sorted((r.circuit_id, r.race_id, r.driver_id, r.team_name)
+                 for r in summaries.circuit_winners(run.fact, run.dim_drivers, run.dim_teams, run.dim_circuits).collect())
+    assert got == [("c1", "r1", "d1", "Alpha Works"), ("c2", "r2", "d2", "Beta")]
