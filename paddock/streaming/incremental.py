@@ -71,10 +71,24 @@ def history_from_store(spark: SparkSession, store_path: str, build: Callable[[Da
     return build(spark.read.parquet(store_path).drop(BATCH_ID, layout.BUCKET))
 
 
+def _persisted(apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Run ``apply`` on a persisted micro-batch: it is read more than once (touched buckets, rows).
+
+    A lost cached block is recomputed from the micro-batch's own source files.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def start_stream(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]):
     """Start applying every new micro-batch of ``stream`` with ``apply``; stops when nothing is new."""
     return (
-        stream.writeStream.foreachBatch(apply)
+        stream.writeStream.foreachBatch(_persisted(apply))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
