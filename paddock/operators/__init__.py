@@ -1 +1 @@
-"""operators"""
+"""Generic table operators: slowly changing dimensions, declared schemas, keyed bucket layouts."""

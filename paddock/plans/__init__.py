@@ -1 +1 @@
-"""plans"""
+"""The race model: raw and valid documents, flattening, dimensions and fact, summaries, jobs."""

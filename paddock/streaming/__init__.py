@@ -1 +1 @@
-"""streaming"""
+"""Incremental runs: checkpointed ingest streams and bucketed change application."""
