@@ -86,3 +86,14 @@ def test_reasons_match_brute_force(spark, sf001):
     expected = {r.source_path: brute.rescue_reason(r.value, schema) for r in listing.collect()}
     assert got == expected
     assert {r for r, _ in got.values()} >= {None, "malformed", "type_mismatch", "unknown_field"}
+
+
+def test_replay_with_widened_points_matches_brute_force(spark, sf001):
+    from paddock import queries as q
+
+    got = {r.source_path: (r.old_reason, r.new_reason) for r in q.replay_quarantine(spark, sf001).collect()}
+    quarantined = {r.source_path: r.payload for r in q.quarantine(spark, sf001).collect()}
+    wide, narrow = race_document_schema(points_type="double"), race_document_schema()
+    expected = {p: (brute.rescue_reason(t, narrow)[0], brute.rescue_reason(t, wide)[0]) for p, t in quarantined.items()}
+    assert got == expected
+    assert any(old == "type_mismatch" and new is None for old, new in got.values())
