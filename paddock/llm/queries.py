@@ -7,11 +7,16 @@ result can be used to measure them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.language import fit_language, language
+from paddock.llm.packing import cut_pieces, pack
+from paddock.llm.sharding import number_rows, shard
 from paddock.llm.toxicity import fit_toxicity, toxicity
+from paddock.llm.word_bpe import encode
 
 HELD_OUT = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
@@ -40,3 +45,32 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = toxicity(fit_toxicity(labelled_toxicity(documents, _table(spark, tables_dir, "labels"))))
     scored = documents.select("doc_id", HELD_OUT.alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text decoded from them."""
+    encoded = encode(_table(spark, tables_dir, "documents"), _tokenizer())
+    return encoded.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as pieces of at most 2048 tokens, packed into sequences of that length."""
+    return pack(cut_pieces(_table(spark, tables_dir, "documents"), _tokenizer()))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard (0 to 23) and slot of every document after a reproducible shuffle; shard sizes differ by one at most."""
+    text = F.encode("text", "UTF-8")
+    documents = _table(spark, tables_dir, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.coalesce(F.crc32(text), F.lit(0).cast("long")).alias("text_crc32"),
+    )
+    placed = shard(number_rows(documents, "doc_id", "text_crc32", "size"), shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
