@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.example_pages import example_pages
+from paddock.llm.inner_products import largest_inner_products
 from paddock.llm.language import fit_language, language
+from paddock.llm.main_text import fit_main_text, main_text
 from paddock.llm.packing import cut_pieces, pack
 from paddock.llm.sharding import number_rows, shard
 from paddock.llm.toxicity import fit_toxicity, toxicity
@@ -74,3 +77,18 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     placed = shard(number_rows(documents, "doc_id", "text_crc32", "size"), shards=24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    extract = main_text(fit_main_text(example_pages()))
+    return _table(spark, tables_dir, "pages").select("page_id", "url", extract("html").alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth vector the 20 others with the largest inner product, in steps of 1/64 for each component."""
+    finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    vectors = _table(spark, tables_dir, "embeddings").where(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("long")).alias("vector")
+    )
+    return largest_inner_products(vectors, "vec_id % 20 = 0", k=20)
