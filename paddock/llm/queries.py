@@ -8,55 +8,78 @@ result can be used to measure them.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.edit_fingerprints import compare_with_next
 from paddock.llm.example_pages import example_pages
 from paddock.llm.inner_products import largest_inner_products
 from paddock.llm.language import fit_language, language
 from paddock.llm.main_text import fit_main_text, main_text
+from paddock.llm.near_duplicates import duplicate_classes
 from paddock.llm.packing import cut_pieces, pack
 from paddock.llm.sharding import number_rows, shard
+from paddock.llm.surrogates import replace_personal_data
 from paddock.llm.toxicity import fit_toxicity, toxicity
 from paddock.llm.word_bpe import encode
+from paddock.session import checkpoint_root
 
-HELD_OUT = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+def held_out() -> Column:
+    """Whether a document is kept from training."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for checkpoints. Where spark.checkpoint.dir names none, one inside the warehouse is set."""
+    return checkpoint_root(spark, fallback=f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    shared_folder(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def language_predictor(documents: DataFrame) -> Callable[[Column | str], Column]:
+    """The language column function, trained on the labelled documents that aren't held out."""
+    return language(fit_language(documents.where(~held_out())))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document, with a score from 0 to 1 and a flag for ambiguous texts."""
     documents = _table(spark, tables_dir, "documents")
-    predict = language(fit_language(documents.where(~HELD_OUT)))
-    scored = documents.select("doc_id", HELD_OUT.alias("held_out"), predict("text").alias("found"))
+    predict = language_predictor(documents)
+    scored = documents.select("doc_id", held_out().alias("held_out"), predict("text").alias("found"))
     return scored.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
 
 
-def labelled_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Training rows (doc_id, text, toxic): one label for each document, the larger where several disagree."""
-    labels = labels.where(~HELD_OUT & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return documents.select("doc_id", "text").join(labels, "doc_id")
+def toxicity_scorer(documents: DataFrame, labels: DataFrame) -> Callable[[Column | str], Column]:
+    """The toxicity column function, trained on the labelled documents that aren't held out.
+
+    Where labels of one document disagree, the larger counts.
+    """
+    labels = labels.where(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return toxicity(fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id")))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is to be toxic, from 0 to 1."""
     documents = _table(spark, tables_dir, "documents")
-    score = toxicity(fit_toxicity(labelled_toxicity(documents, _table(spark, tables_dir, "labels"))))
-    scored = documents.select("doc_id", HELD_OUT.alias("held_out"), score("text").alias("score"))
+    score = toxicity_scorer(documents, _table(spark, tables_dir, "labels"))
+    scored = documents.select("doc_id", held_out().alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def _tokenizer() -> str:
+def tokenizer_path() -> str:
+    """The tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
-    encoded = encode(_table(spark, tables_dir, "documents"), _tokenizer())
+    encoded = encode(_table(spark, tables_dir, "documents"), tokenizer_path())
     return encoded.select(
         "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
@@ -65,7 +88,7 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as pieces of at most 2048 tokens, packed into sequences of that length."""
-    return pack(cut_pieces(_table(spark, tables_dir, "documents"), _tokenizer()))
+    return pack(cut_pieces(_table(spark, tables_dir, "documents"), tokenizer_path()))
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,3 +115,29 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("long")).alias("vector")
     )
     return largest_inner_products(vectors, "vec_id % 20 = 0", k=20)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of nearly equal documents that every document belongs to, named by its smallest doc_id."""
+    return duplicate_classes(_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edit fingerprints of every document and of a half-replaced version of it, and how alike they are."""
+    compared = compare_with_next(_table(spark, tables_dir, "documents"))
+    digest = F.sha2(F.encode("edited_text", "UTF-8"), 256)
+    return compared.select(
+        "doc_id", "n_chars", digest.alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+    )
+
+
+def surrogate_secret() -> str:
+    """The environment variable SURROGATE_SECRET; keep it to get the same surrogates again."""
+    return os.environ.get("SURROGATE_SECRET", "surrogates")
+
+
+def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text with personal data replaced by surrogates, and how many values were replaced."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    replaced = replace_personal_data(documents, surrogate_secret())
+    return replaced.withColumnRenamed("_replaced", "n_replaced")
