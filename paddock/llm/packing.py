@@ -42,7 +42,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, length: int = 2048, en
             found: list[tuple[int, int, int, int, int]] = []
             texts, row = ["" if t is None else t for t in batch["text"].to_pylist()], 0
             for _, part in blocks(texts):
-                for ids in table.encode_ids(part):
+                for ids in table.encode(part):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * length)):
                         cut = ids[at : at + 4 * length]

@@ -1,8 +1,8 @@
 """BPE encoding and decoding through tables of distinct words.
 
-A text is split at white space, which the tokenizer drops anyway. Each distinct word is encoded
-once and its ids and pieces are kept in a table; the ids of a text are then joined word by word,
-in order of position. Words repeat so often that most of them never reach the tokenizer.
+Texts are split into the words that the tokenizer's pattern finds. Each distinct word is encoded
+once and its ids and pieces are kept in a table; the ids of a text are then joined word by word, in
+order of position. Words repeat so often that most of them never reach the tokenizer.
 
 Each task builds its own table as it reads, which needs no shuffle. A table is emptied when it
 holds ``MAX_WORDS`` words, so its memory is bounded and no result depends on it.
@@ -10,6 +10,7 @@ holds ``MAX_WORDS`` words, so its memory is bounded and no result depends on it.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -17,16 +18,20 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from paddock.llm.hashing import blocks
 
-MAX_WORDS = 500_000
-#: Python's str.split() also splits at these; the tokenizer's white space does not hold them.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-#: Words encoded on their own: empty ones, those with the marker, a special token, or letters beyond the Latin ones.
-_ALONE = re.compile("^$|[0<]|[^!-~\u00a1-\u024f]")
+MAX_WORDS = 400_000
+WORD_END = "</w>"
+#: Lower-case letters of the texts that are split here: ASCII and the accented letters of Latin-1.
+_LETTERS = "a-zß-öø-ÿ"
+#: Texts with any of these are split at white space only, and the tokenizer does the rest.
+_UNUSUAL = re.compile(r"<\||[^\t\n\r -~À-ÖØ-öø-ÿ«»¡¿]")
 _SPACES = re.compile("[ \t\n\r]+")
+#: Byte-level tokenizers write the bytes that aren't visible characters as the characters from 256 on.
+_HIDDEN_BYTES = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+_VISIBLE = {byte: 256 + i for i, byte in enumerate(_HIDDEN_BYTES) if byte != 32}
 
 
 class WordTable:
@@ -36,51 +41,49 @@ class WordTable:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        steps = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"]
+        pattern = next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split")
+        self.word = re.compile(pattern.replace(r"\p{L}", _LETTERS).replace(r"\p{N}", "0-9"))
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.pieces = np.empty(max(vocabulary.values()) + 1, dtype=object)
         self.pieces[list(vocabulary.values())] = list(vocabulary)
-        (self.marker,) = self.tokenizer.encode("0", add_special_tokens=False).ids
+        self.ends = np.array([p is not None and p.endswith(WORD_END) for p in self.pieces])
         self.ids: dict[str, bytes] = {}
-        self.decoded: dict[str, str] = {}
 
     def _learn(self, words: list[str]) -> None:
-        """Encodes new words a thousand at a time, with the digit 0 between them as a marker."""
-        if len(self.ids) + len(words) > MAX_WORDS:
-            self.ids.clear()
-            self.decoded.clear()
-        alone = {w for w in words if _ALONE.search(w)}
-        plain = [w for w in words if w not in alone]
-        groups = [[w] for w in alone] + [plain[i : i + 1000] for i in range(0, len(plain), 1000)]
-        encoded = self.tokenizer.encode_batch_fast([" 0 ".join(g) for g in groups], add_special_tokens=False)
-        for group, found in zip(groups, encoded, strict=True):
+        """Encodes words that the pattern found, a thousand at a time; their last pieces tell them apart."""
+        groups = [words[i : i + 1000] for i in range(0, len(words), 1000)]
+        lines = [" ".join(g).encode().decode("latin-1").translate(_VISIBLE) for g in groups]
+        for group, found in zip(groups, self.plain.encode_batch_fast(lines, add_special_tokens=False), strict=True):
             ids = np.array(found.ids, dtype="<u4")
-            decoded = " ".join(self.pieces[ids])
-            if len(group) == 1:
-                self.ids[group[0]], self.decoded[group[0]] = ids.tobytes(), decoded
-                continue
-            marks, raw = np.flatnonzero(ids == self.marker) * 4, ids.tobytes()
-            places = zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(raw)], strict=True)
-            self.ids.update(zip(group, [raw[start:end] for start, end in places], strict=True))
-            self.decoded.update(zip(group, decoded.split(f" {self.pieces[self.marker]} "), strict=True))
-
-    def _split(self, texts: list[str]) -> list[list[str]]:
-        """The words of each text, all of them in the table."""
-        split = [_SPACES.split(t) if _SEPARATORS.search(t) else t.split() for t in texts]
-        distinct = set().union(*split)
-        for _ in range(2):  # once more if the table was emptied to make room
-            if new := sorted(distinct - self.ids.keys()):
-                self._learn(new)
-        return split
-
-    def encode_ids(self, texts: list[str]) -> Iterator[bytes]:
+            ends = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
+            raw = ids.tobytes()
+            self.ids.update(zip(group, [raw[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)], strict=True))
+
+    def _learn_unusual(self, words: list[str]) -> None:
+        """Encodes runs of characters between white space with the whole tokenizer."""
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self.ids[word] = np.array(found.ids, dtype="<u4").tobytes()
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        for words in self._split(texts):
+        unusual = [_UNUSUAL.search(t) is not None for t in texts]
+        split = [_SPACES.split(t) if u else self.word.findall(t.lower()) for t, u in zip(texts, unusual, strict=True)]
+        for learn, kind in ((self._learn, False), (self._learn_unusual, True)):
+            distinct = set().union(*(words for words, u in zip(split, unusual, strict=True) if u == kind))
+            new = distinct - self.ids.keys()
+            if len(self.ids) + len(new) > MAX_WORDS and not kind:
+                self.ids.clear()
+                new = distinct
+            learn(list(new))
+        for words in split:
             yield b"".join(map(self.ids.__getitem__, words))
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
-        """For each text its ids and the text decoded from them."""
-        for words in self._split(texts):
-            yield b"".join(map(self.ids.__getitem__, words)), " ".join(filter(None, map(self.decoded.__getitem__, words)))
+    def decode(self, ids: bytes) -> str:
+        """The text that the tokenizer gives for these ids: their pieces with spaces between."""
+        return " ".join(self.pieces[np.frombuffer(ids, dtype="<u4")].tolist())
 
 
 @lru_cache(maxsize=1)
@@ -99,9 +102,8 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Encodes and decodes every text.
 
     Returns doc_id, ids (binary: little-endian unsigned 32-bit integers) and decoded, the text that
-    the tokenizer's decode gives for these ids. A null text counts as empty. The tokenizer must
-    drop white space, must not look across it, must give every digit an id of its own, and must
-    have no decoder.
+    the tokenizer's decode gives for these ids. A null text counts as empty. The tokenizer must be a
+    byte-level BPE with word ends that lower-cases, drops white space and has no decoder.
     """
     tokenizer_json = read_tokenizer(tokenizer_path)
 
@@ -110,7 +112,8 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             texts = ["" if t is None else t for t in batch["text"].to_pylist()]
             for first, part in blocks(texts):
-                ids, decoded = zip(*table.encode(part), strict=True)
+                ids = list(table.encode(part))
+                decoded = [table.decode(i) for i in ids]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(first, len(part)), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
                     ["doc_id", "ids", "decoded"],
