@@ -31,7 +31,7 @@ BITS = 512
 BLOCK = 1 << 22
 KINDS = 256
 #: Bands for the search of near texts, and sampled bits in each.
-BANDS, BAND_BITS = 32, 32
+BANDS, BAND_BITS = 64, 24
 
 #: Which bit a character of each kind gives, for each place of the fingerprint.
 _BIT = (mix(np.arange(BITS * KINDS), 11) & np.uint64(1)).astype(np.uint8).reshape(BITS, KINDS)

@@ -3,9 +3,10 @@
 1. Exact copies are merged, so that a text counts once however often it occurs.
 2. Each text gets a BagMinHash signature, which is cut into ``BANDS`` bands. Texts with an equal
    band meet in a bucket.
-3. In each bucket one text, chosen at random for each bucket, is compared with all others. The work
-   stays in proportion to the bucket even if most of the table meets there, and as similar texts
-   share many buckets with different chosen texts, a group is still held together by many links.
+3. In each bucket up to ``CHOSEN`` texts, drawn anew for each bucket, are compared with all others.
+   The work stays in proportion to the bucket even if most of the table meets there. Similar texts
+   share several buckets, so in all but very large ones nearly every pair is compared somewhere, and
+   large groups are held together by very many links.
 4. Pairs whose signatures agree well enough are verified on the texts' whole shingle multisets.
 5. Linked texts form a class, through any number of links.
 """
@@ -23,6 +24,7 @@ from paddock.llm.components import components
 from paddock.llm.hashing import blocks
 
 BANDS = 24
+CHOSEN = 8
 BAND_BYTES = SLOTS * SLOT_BYTES // BANDS
 #: A pair is left unverified if its signatures agree by this much less than asked, over four standard deviations.
 MARGIN = 0.15
@@ -74,8 +76,11 @@ def _buckets() -> Column:
 def candidate_pairs(texts: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) to compare, from the bucket keys of ``texts`` (id, buckets)."""
     rows = texts.select("id", F.explode("buckets").alias("bucket"))
-    chosen = rows.groupBy("bucket").agg(F.min_by("id", F.xxhash64("id", "bucket")).alias("chosen"), F.count("*").alias("rows")).where("rows > 1")
-    return rows.join(chosen, "bucket").where("id <> chosen").select(F.least("id", "chosen").alias("a"), F.greatest("id", "chosen").alias("b")).distinct()
+    draw = F.xxhash64("id", "bucket")
+    drawn = [F.min_by("id", F.when(F.pmod(draw, F.lit(CHOSEN)) == i, draw)) for i in range(CHOSEN)]
+    chosen = rows.groupBy("bucket").agg(F.array(*drawn).alias("chosen"), F.count("*").alias("rows")).where("rows > 1")
+    compared = rows.join(chosen, "bucket").select("id", F.explode(F.array_compact("chosen")).alias("chosen")).where("id <> chosen")
+    return compared.select(F.least("id", "chosen").alias("a"), F.greatest("id", "chosen").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -112,7 +117,7 @@ def duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFram
     A document without words is alone in its class.
     """
     keyed = documents.select("doc_id", _text_key().alias("text_key")).join(near_duplicates(documents, similarity), "text_key", "left").checkpoint()
-    classes = keyed.groupBy("class_key").agg(F.min("doc_id").alias("class_id")).where("class_key is not null")
+    classes = keyed.groupBy("class_key").agg(F.min("doc_id").alias("class_id")).where("class_key is not null").checkpoint()
     alone = keyed.where("class_key is null").select("doc_id", F.col("doc_id").alias("class_id"))
     return keyed.join(classes, "class_key").select("doc_id", "class_id").unionByName(alone)
 
