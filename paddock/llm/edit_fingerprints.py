@@ -2,13 +2,13 @@
 
 A pointer walks over the characters of a text. At each step it stays or moves on, which depends on
 the step and the character under it and is the same for all texts. Written down step by step, the
-characters under the pointer form a longer string. After an edit the walks over two texts soon
-meet again, so the number of edits becomes a number of differing places (the random-walk embedding
+characters under the pointer form a longer string. After an edit the walks over two texts mostly
+meet again soon, so the number of edits becomes a number of differing places (the random-walk embedding
 of edit distance into Hamming distance).
 
 A fingerprint samples bits of that string. Each bit belongs to one place, drawn uniformly from the
 whole string in a way that rarely changes when the string gets a little longer. To find near texts,
-groups of sampled bits serve as bucket keys, and the pairs that meet are verified with the true
+groups of sampled bits from several walks serve as bucket keys, and the pairs that meet are verified with the true
 edit distance.
 """
 
@@ -30,8 +30,8 @@ from paddock.llm.near_duplicates import candidate_pairs
 BITS = 512
 BLOCK = 1 << 22
 KINDS = 256
-#: Bands for the search of near texts, and sampled bits in each.
-BANDS, BAND_BITS = 64, 24
+#: For the search of near texts: independent walks, bands of each walk, and sampled bits of a band.
+WALKS, BANDS, BAND_BITS = 4, 32, 24
 
 #: Which bit a character of each kind gives, for each place of the fingerprint.
 _BIT = (mix(np.arange(BITS * KINDS), 11) & np.uint64(1)).astype(np.uint8).reshape(BITS, KINDS)
@@ -59,8 +59,8 @@ def _kinds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return kinds, np.concatenate([[0], ends[:-1] + 1]), ends
 
 
-def fingerprints(texts: list[str]) -> np.ndarray:
-    """One row of ``BITS`` bits for each text; all zero for an empty one."""
+def fingerprints(texts: list[str], walk: int = 0) -> np.ndarray:
+    """One row of ``BITS`` bits for each text; all zero for an empty one. Each ``walk`` gives other, independent bits."""
     result = np.zeros((len(texts), BITS), dtype=np.uint8)
     if not texts:
         return result
@@ -69,7 +69,7 @@ def fingerprints(texts: list[str]) -> np.ndarray:
     walking = np.flatnonzero(place < ends)
     place, ends, step = place[walking], ends[walking], 0
     while len(walking):
-        moves = (mix(np.arange(step * KINDS, (step + 256) * KINDS), 13) & np.uint64(1)).astype(np.int64).reshape(256, KINDS)
+        moves = (mix(np.arange(step * KINDS, (step + 256) * KINDS), 13 + walk) & np.uint64(1)).astype(np.int64).reshape(256, KINDS)
         moves[:, 0] = 0
         for move in moves:
             under = kinds[place]
@@ -175,19 +175,17 @@ def near_texts(documents: DataFrame, share: float = 0.05) -> DataFrame:
     Returns text and class_id for every different text that is neither null nor empty.
     """
 
-    @F.pandas_udf("binary")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series([row.tobytes() for _, part in blocks(list(texts), BLOCK) for row in np.packbits(fingerprints(part), axis=1)], dtype=object)
-
     @F.pandas_udf("array<long>")
-    def buckets(prints: pd.Series) -> pd.Series:
-        bits = np.unpackbits(np.frombuffer(b"".join(prints), np.uint8).reshape(len(prints), -1), axis=1)
-        values = np.packbits(bits[:, _PICKS], axis=2).astype(np.int64) @ (256 ** np.arange(BAND_BITS // 8))
-        return pd.Series(list(values + (np.arange(BANDS) << BAND_BITS)))
-
-    texts = documents.select("text").where("text <> ''").distinct().withColumn("fingerprint", fingerprint("text")).checkpoint()
-    texts = texts.withColumn("id", F.monotonically_increasing_id())
-    pairs = candidate_pairs(texts.select("id", buckets("fingerprint").alias("buckets")))
+    def buckets(texts: pd.Series) -> pd.Series:
+        found = []
+        for _, part in blocks(list(texts), BLOCK):
+            bits = np.stack([fingerprints(part, walk) for walk in range(WALKS)], axis=1)
+            values = np.packbits(bits[:, :, _PICKS], axis=3).astype(np.int64) @ (256 ** np.arange(BAND_BITS // 8))
+            found += list(values.reshape(len(part), -1) + (np.arange(WALKS * BANDS) << BAND_BITS))
+        return pd.Series(found, dtype=object)
+
+    texts = documents.select("text").where("text <> ''").distinct().checkpoint().withColumn("id", F.monotonically_increasing_id())
+    pairs = candidate_pairs(texts.select("id", buckets("text").alias("buckets")))
     for end in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("text").alias(f"{end}_text")), end)
     most = F.floor(F.greatest(F.char_length("a_text"), F.char_length("b_text")) * share)
