@@ -9,7 +9,7 @@ Reasons, checked in this order:
 * ``malformed``      the text is not JSON, or an object repeats a key;
 * ``type_mismatch``  a value has the wrong JSON type for its field (text or a fraction where a
                      bigint is due, an object where an array is due, a top level that is not an
-                     object). A number or other value where text is due is read as its text;
+                     object). Only a number may stand where text is due; it is read as its text;
 * ``unknown_field``  a key that the schema does not name, compared case-sensitively.
 
 Everything is built from Spark expressions: ``try_parse_json`` finds malformed text,
@@ -20,11 +20,13 @@ casts the parsed variant to maps level by level while the plan is built from the
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The fixed schema of one race document, in document order. Every field is nullable.
+# The fixed schema of one race document. Every field is nullable.
 # `races` is a single struct; `circuit` is an array of which element 0 is used; the team key
 # `firstAppareance` is spelled as the source API spells it.
 RACE_DOCUMENT_DDL = """
@@ -100,6 +102,29 @@ def _element_walker(st: T.StructType, prefix: str):
     return walk
 
 
+def _wrong_type(obj: Column, st: T.StructType) -> Column:
+    """Whether a field of ``obj`` (as in ``_unknown_paths``) has a JSON type that ``from_json`` would let pass:
+    a boolean, object or array where text is due, or text where a number is due."""
+    checks = []
+    for f in st.fields:
+        dt = f.dataType
+        value = obj.getItem(f.name)
+        if isinstance(dt, T.StructType):
+            checks.append(_wrong_type(value.try_cast("map<string,variant>"), dt))
+        elif isinstance(dt, T.ArrayType):
+            checks.append(F.exists(value.try_cast("array<map<string,variant>>"), _type_checker(dt.elementType)))
+        else:
+            wrong = "^(BOOLEAN|OBJECT|ARRAY)" if isinstance(dt, T.StringType) else "^STRING"
+            checks.append(F.schema_of_variant(value).rlike(wrong))
+    return reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in checks])
+
+
+def _type_checker(st: T.StructType):
+    def check(e: Column) -> Column:
+        return _wrong_type(e, st)
+    return check
+
+
 def parse_with_rescue(df: DataFrame, text_col: str = "value", schema: T.StructType | None = None,
                       doc_col: str = "doc") -> DataFrame:
     """Parse ``text_col`` against ``schema``; add ``doc`` (NULL unless the document fits),
@@ -114,7 +139,10 @@ def parse_with_rescue(df: DataFrame, text_col: str = "value", schema: T.StructTy
     parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     out = df.withColumn("__v", variant).withColumn("__j", parsed)
     malformed = F.col("__v").isNull()
-    mismatch = F.col("__j").isNull() | F.col(f"__j.{_CORRUPT}").isNotNull()
+    mismatch = (
+        F.col("__j").isNull() | F.col(f"__j.{_CORRUPT}").isNotNull()
+        | _wrong_type(F.col("__v").try_cast("map<string,variant>"), schema)
+    )
     unknown = F.array_sort(F.array_distinct(_unknown_paths(F.col("__v").try_cast("map<string,variant>"), schema, "")))
     empty = F.array().cast("array<string>")
     out = out.withColumn(

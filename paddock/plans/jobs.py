@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.operators import layout
+from paddock.operators import layout, scd
 from paddock.plans import flatten, model, summaries
 from paddock.session import has_data
 from paddock.sources import fetch as fetching
@@ -103,25 +103,22 @@ def curated_frames(spark: SparkSession, table_root: str) -> dict[str, DataFrame]
         "dim_drivers": model.dim_drivers(drivers),
         "dim_teams": model.dim_teams(teams),
         "dim_circuits": model.dim_circuits(circuits),
-        "fact_race_results": model.fact_race_results(results),
+        "fact_race_results": latest_results(_stamped(results)),
     }
 
 
-# Layout of each curated table: bucket key, or None for a plain table, and the sort within files.
+# Layout of each curated table: bucket keys and the sort within files.
 CURATED_LAYOUT = {
     "dim_drivers": (["driver_id"], ["driver_id", "__START_AT"]),
     "dim_teams": (["team_id"], ["team_id", "__START_AT"]),
-    "dim_circuits": (None, ["circuit_id", "__START_AT"]),
+    "dim_circuits": (["circuit_id"], ["circuit_id", "__START_AT"]),
     "fact_race_results": (["race_id"], ["race_id", "driver_id"]),
 }
 
 
 def write_curated(df: DataFrame, path: str, name: str, n_buckets: int) -> None:
     keys, sort_by = CURATED_LAYOUT[name]
-    if keys is None:
-        df.sortWithinPartitions(*sort_by).write.mode("overwrite").parquet(path)
-    else:
-        layout.write_buckets(layout.with_bucket(df, keys, n_buckets), path, sort_by)
+    layout.write_buckets(layout.with_bucket(df, keys, n_buckets), path, sort_by)
 
 
 def curate(spark: SparkSession, table_root: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -171,10 +168,13 @@ def run_chain(steps: list[tuple[str, Callable[[], DataFrame]]]) -> list[DataFram
 def full_run(spark: SparkSession, landing_root: str, table_root: str, checkpoint_root: str,
              loaded_at: _dt.datetime | str | None = None, n_buckets: int = DEFAULT_BUCKETS,
              hold_lock: bool = True) -> DataFrame:
-    """Ingest, curate and summarize, one writer at a time; returns counts of all 14 tables."""
+    """Ingest, curate and summarize, one writer at a time; returns counts of all 14 tables.
+
+    Only files that no earlier run read are ingested, and only their rows are curated.
+    """
     steps = [
         ("ingest", lambda: ingest(spark, landing_root, table_root, checkpoint_root, loaded_at)),
-        ("curate", lambda: curate(spark, table_root, n_buckets)),
+        ("curate", lambda: curate_incremental(spark, table_root, checkpoint_root, n_buckets)),
         ("summarize", lambda: summarize(spark, table_root, loaded_at)),
     ]
     if hold_lock:
@@ -228,25 +228,36 @@ def ingest_write_log(spark: SparkSession, log_dir: str, table_root: str, checkpo
                      only: set[str] | None = None) -> DataFrame:
     """Replay a delivered write log into the seven raw-zone tables, as daily runs would have read it.
 
-    Deliveries must arrive in day order; ``only`` limits the run to some tables (see ``fan_out``).
+    Whole days must be delivered in day order. ``max_files_per_trigger`` bounds the micro-batches that
+    are parsed and never changes the result; ``only`` limits the run to some tables (see ``fan_out``).
     """
     reads_dir = os.path.join(checkpoint_root, "write_log_reads")
-    streams.resolve_write_log(spark, log_dir, reads_dir, os.path.join(checkpoint_root, "write_log"),
-                              max_files_per_trigger)
-    raw = streams.raw_stream_from_write_log(spark, reads_dir, schema=schema)
+    streams.resolve_write_log(spark, log_dir, reads_dir, os.path.join(checkpoint_root, "write_log"))
+    raw = streams.raw_stream_from_write_log(spark, reads_dir, max_files_per_trigger, schema)
     streams.fan_out(spark, raw, table_root, checkpoint_root, only=only)
     return table_counts(spark, table_root, streams.RAW_TABLES)
 
 
 FACT_TIEBREAK = ["source_file_load_date", "source_path", "result_index"]
 
+
 def _as_is(rows: DataFrame) -> DataFrame:
     return rows
 
 
-# Per incrementally kept dimension: source table, keys, history builder, and the observation
-# rows taken from a batch of the source.
-INCREMENTAL_DIMENSIONS = {
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("load_date_time", "refreshed_at")
+
+
+def latest_results(results: DataFrame) -> DataFrame:
+    """The fact with the lineage columns that break ties: per race and driver the row loaded last."""
+    return scd.scd1(results, ["race_id", "driver_id"], "refreshed_at", FACT_TIEBREAK, columns=results.columns)
+
+
+# Per curated table: source table, bucket keys, builder, and the observation rows taken from a
+# batch of the source.
+INCREMENTAL_TABLES = {
+    "fact_race_results": ("race_results_unnested", ["race_id"], latest_results, _stamped),
     "dim_drivers": ("race_drivers", ["driver_id"], model.dim_drivers, _as_is),
     "dim_teams": ("race_results_valid", ["team_id"], model.dim_teams, flatten.team_observations),
     "dim_circuits": ("race_circuits", ["circuit_id"], model.dim_circuits, _as_is),
@@ -263,39 +274,26 @@ def observation_stream(spark: SparkSession, table_root: str, name: str) -> DataF
     return spark.readStream.schema(schema).parquet(table_path(table_root, name))
 
 
-def fact_applier(spark: SparkSession, table_root: str, n_buckets: int = DEFAULT_BUCKETS):
-    """Apply a batch of result rows to the stored fact (touched race buckets only)."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumnRenamed("load_date_time", "refreshed_at")
-        incremental.merge_latest(
-            spark, rows, table_path(table_root, "fact_race_results"), ["race_id", "driver_id"], "refreshed_at",
-            FACT_TIEBREAK, n_buckets, ["race_id", "driver_id"],
-        )
-    return apply
-
-
-def dimension_applier(spark: SparkSession, table_root: str, dim: str, n_buckets: int = DEFAULT_BUCKETS):
-    """Append a batch of observations to a dimension's store and rebuild the touched buckets."""
-    _, keys, build, observe = INCREMENTAL_DIMENSIONS[dim]
-    store = observation_store(table_root, dim)
+def table_applier(spark: SparkSession, table_root: str, name: str, n_buckets: int = DEFAULT_BUCKETS):
+    """Append a batch of observations to a table's store and rebuild the touched buckets from it."""
+    _, keys, build, observe = INCREMENTAL_TABLES[name]
+    store = observation_store(table_root, name)
 
     def bucketed(obs: DataFrame) -> DataFrame:
-        return build(obs).withColumn(layout.BUCKET, layout.bucket_of(keys, n_buckets))
+        return layout.with_bucket(build(obs.drop(layout.BUCKET)), keys, n_buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = incremental.append_observations(observe(batch), batch_id, store, keys, n_buckets)
-        incremental.recompute_history(spark, rows, store, table_path(table_root, dim), bucketed, [*keys, "__START_AT"])
+        incremental.recompute_history(spark, rows, store, table_path(table_root, name), bucketed, CURATED_LAYOUT[name][1])
     return apply
 
 
 def apply_observations(spark: SparkSession, table_root: str, frames: dict[str, DataFrame], batch_id: int,
                        n_buckets: int = DEFAULT_BUCKETS) -> None:
     """Apply one delivery of observation rows (keyed by source table name) outside a stream."""
-    if "race_results_unnested" in frames:
-        fact_applier(spark, table_root, n_buckets)(frames["race_results_unnested"], batch_id)
-    for dim, (source, _, _, _) in INCREMENTAL_DIMENSIONS.items():
+    for name, (source, _, _, _) in INCREMENTAL_TABLES.items():
         if source in frames:
-            dimension_applier(spark, table_root, dim, n_buckets)(frames[source], batch_id)
+            table_applier(spark, table_root, name, n_buckets)(frames[source], batch_id)
 
 
 def curate_incremental(spark: SparkSession, table_root: str, checkpoint_root: str,
@@ -306,14 +304,11 @@ def curate_incremental(spark: SparkSession, table_root: str, checkpoint_root: st
     columns (path and array position) so that ties between a stored row and a new one are
     broken exactly as in one batch.
     """
-    queries = [incremental.start_stream(observation_stream(spark, table_root, "race_results_unnested"),
-                                        os.path.join(checkpoint_root, "curate_fact"),
-                                        fact_applier(spark, table_root, n_buckets))]
-    for dim, (source, _, _, _) in INCREMENTAL_DIMENSIONS.items():
-        queries.append(incremental.start_stream(observation_stream(spark, table_root, source),
-                                                os.path.join(checkpoint_root, f"curate_{dim}"),
-                                                dimension_applier(spark, table_root, dim, n_buckets)))
-    streams.await_all(queries)
+    streams.await_all([
+        incremental.start_stream(observation_stream(spark, table_root, source), os.path.join(checkpoint_root, f"curate_{name}"),
+                                 table_applier(spark, table_root, name, n_buckets))
+        for name, (source, _, _, _) in INCREMENTAL_TABLES.items()
+    ])
     return table_counts(spark, table_root, CURATED_TABLES)
 
 

@@ -9,7 +9,8 @@ Positions are text. ``finish_position`` reads one as an integer only when it is
 and digits; 'NC', 'DQ' and NULL count as entries but not in the mean or the best finish.
 ``best_order='text'`` takes the best finish as the least text instead, where '10' precedes '2'.
 
-The joins carry no hints: the current dimensions hold one row per key and are broadcast by the
+The fact is aggregated by its keys first, so hot drivers, teams and circuits are reduced before
+any shuffle, and names are joined to the few rows that remain. The joins carry no hints: the current dimensions hold one row per key and are broadcast by the
 planner when their measured size is under the broadcast threshold, shuffled otherwise.
 """
 
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.casts import strict_int
@@ -39,16 +40,13 @@ def driver_summary(fact: DataFrame, dim_drivers: DataFrame, dim_teams: DataFrame
     pos = finish_position(F.col("driver_race_final_position"))
     facts = fact.select("season_year", "driver_id", "team_id", "race_id", "driver_race_final_position",
                         "driver_race_points", pos.alias("pos"))
-    joined = facts.join(_current_names(dim_drivers, "driver_id", "driver_name"), "driver_id").join(
-        _current_names(dim_teams, "team_id", "team_name"), "team_id"
-    )
     if best_order == "text":
         best = F.min("driver_race_final_position")
     elif best_order == "numeric":
         best = F.min("pos")
     else:
         raise ValueError(f"best_order must be 'numeric' or 'text', not {best_order!r}")
-    out = joined.groupBy("season_year", "driver_id", "driver_name", "team_id", "team_name").agg(
+    out = facts.groupBy("season_year", "driver_id", "team_id").agg(
         F.count_distinct("race_id").alias("races_entered"),
         F.count_if(F.col("pos") == 1).alias("wins"),
         F.count_if(F.col("pos") <= 3).alias("podiums"),
@@ -56,6 +54,10 @@ def driver_summary(fact: DataFrame, dim_drivers: DataFrame, dim_teams: DataFrame
         F.avg("pos").alias("avg_finish_position"),
         best.alias("best_finish_position"),
     )
+    named = out.join(_current_names(dim_drivers, "driver_id", "driver_name"), "driver_id").join(
+        _current_names(dim_teams, "team_id", "team_name"), "team_id"
+    )
+    out = named.select("season_year", "driver_id", "driver_name", "team_id", "team_name", *out.columns[3:])
     return out.withColumn("refreshed_at", load_stamp(refreshed_at))
 
 
@@ -63,14 +65,15 @@ def team_summary(fact: DataFrame, dim_teams: DataFrame, refreshed_at: _dt.dateti
     """Per team over all seasons; wins and podiums are counted per car."""
     pos = finish_position(F.col("driver_race_final_position"))
     facts = fact.select("team_id", "race_id", "driver_id", "driver_race_points", pos.alias("pos"))
-    joined = facts.join(_current_names(dim_teams, "team_id", "team_name"), "team_id")
-    out = joined.groupBy("team_id", "team_name").agg(
+    out = facts.groupBy("team_id").agg(
         F.count_distinct("race_id").alias("races_entered"),
         F.count_if(F.col("pos") == 1).alias("wins"),
         F.count_if(F.col("pos") <= 3).alias("podiums"),
         F.sum(F.col("driver_race_points").cast("double")).alias("total_points"),
         F.count_distinct("driver_id").alias("drivers_used"),
     )
+    named = out.join(_current_names(dim_teams, "team_id", "team_name"), "team_id")
+    out = named.select("team_id", "team_name", *out.columns[1:])
     return out.withColumn("refreshed_at", load_stamp(refreshed_at))
 
 
@@ -81,14 +84,12 @@ def circuit_summary(fact: DataFrame, dim_circuits: DataFrame,
         "circuit_id", F.col("name").alias("circuit_name"), "city", "country",
         F.col("lap_record").alias("lap_record_time"), "fastest_lap_driver_id",
     )
-    joined = circuits.join(fact.select("circuit_id", "race_id", "race_date"), "circuit_id")
-    out = joined.groupBy("circuit_id", "circuit_name", "city", "country", "lap_record_time",
-                         "fastest_lap_driver_id").agg(
+    races = fact.groupBy("circuit_id").agg(
         F.count_distinct("race_id").alias("total_races_held"),
         F.min("race_date").alias("first_race_date"),
         F.max("race_date").alias("last_race_date"),
     )
-    return out.select(
+    return circuits.join(races, "circuit_id").select(
         "circuit_id", "circuit_name", "city", "country", "total_races_held", "first_race_date",
         "last_race_date", "lap_record_time", "fastest_lap_driver_id",
     ).withColumn("refreshed_at", load_stamp(refreshed_at))
@@ -101,12 +102,49 @@ def standings(driver_summary_df: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_points").desc_nulls_last(), "season_year", "driver_id", "team_id")
 
 
+def season_standings(driver_summary_df: DataFrame) -> DataFrame:
+    """Per season the drivers' ranks by points over all their teams.
+
+    Equal points share a rank and the following ranks are skipped; drivers without any points
+    value share the last one.
+    """
+    totals = driver_summary_df.groupBy("season_year", "driver_id").agg(
+        F.min("driver_name").alias("driver_name"), F.sum("total_points").alias("total_points")
+    )
+    best_first = Window.partitionBy("season_year").orderBy(F.desc_nulls_last("total_points"))
+    return totals.select("season_year", "driver_id", F.rank().over(best_first).alias("rank"), "driver_name", "total_points")
+
+
+def results_as_raced(fact: DataFrame, dim_drivers: DataFrame, dim_teams: DataFrame, dim_circuits: DataFrame) -> DataFrame:
+    """Every result with the driver, team and circuit attributes that held on race day.
+
+    Each dimension adds its version valid on that day, or nulls where there is none.
+    """
+    rows = fact.select(
+        "race_id", "driver_id", "season_year", "race_date", "team_id", "circuit_id", "driver_race_final_position", "driver_race_points"
+    )
+    versions = [
+        (dim_drivers, "driver_id", {"driver_name": "name", "driver_surname": "surname", "driver_number": "number"}),
+        (dim_teams, "team_id", {"team_name": "name"}),
+        (dim_circuits, "circuit_id", {"circuit_name": "name", "lap_record": "lap_record"}),
+    ]
+    for dim, key, names in versions:
+        version = dim.select(
+            F.col(key).alias("_key"), F.col("__START_AT").alias("_start"), F.col("__END_AT").alias("_end"),
+            *(F.col(source).alias(name) for name, source in names.items()),
+        )
+        held = (F.col(key) == F.col("_key")) & (F.col("_start") <= F.col("race_date")) & (
+            F.col("_end").isNull() | (F.col("race_date") < F.col("_end"))
+        )
+        rows = rows.join(version, held, "left").drop("_key", "_start", "_end")
+    return rows
+
+
 def driver_career(fact: DataFrame, dim_drivers: DataFrame) -> DataFrame:
     """Per driver over all seasons and teams: races, wins, podiums, points and seasons active."""
     pos = finish_position(F.col("driver_race_final_position"))
     facts = fact.select("driver_id", "race_id", "season_year", "team_id", "driver_race_points", pos.alias("pos"))
-    joined = facts.join(_current_names(dim_drivers, "driver_id", "driver_name"), "driver_id")
-    return joined.groupBy("driver_id", "driver_name").agg(
+    careers = facts.groupBy("driver_id").agg(
         F.count_distinct("race_id").alias("races_entered"),
         F.count_if(F.col("pos") == 1).alias("wins"),
         F.count_if(F.col("pos") <= 3).alias("podiums"),
@@ -116,6 +154,8 @@ def driver_career(fact: DataFrame, dim_drivers: DataFrame) -> DataFrame:
         F.max("season_year").alias("last_season"),
         F.count_distinct("team_id").alias("teams"),
     )
+    named = careers.join(_current_names(dim_drivers, "driver_id", "driver_name"), "driver_id")
+    return named.select("driver_id", "driver_name", *careers.columns[1:])
 
 
 def circuit_winners(fact: DataFrame, dim_drivers: DataFrame, dim_teams: DataFrame,

@@ -176,6 +176,15 @@ def circuit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return race_run(spark, tables_dir).circuit_summary()
 
 
+def season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.season_standings(race_run(spark, tables_dir).driver_summary())
+
+
+def results_as_raced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = race_run(spark, tables_dir)
+    return summaries.results_as_raced(run.fact, run.dim_drivers, run.dim_teams, run.dim_circuits)
+
+
 def standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.standings(race_run(spark, tables_dir).driver_summary())
 

@@ -58,10 +58,14 @@ def _http_partition(timeout_seconds: float) -> Callable[[Iterator[pd.DataFrame]]
 
 
 def http_transport(timeout_seconds: float = 10.0, partitions: int | None = None) -> Transport:
-    """Call each URL once from the executors; failures give a NULL status and an error text."""
+    """Call each URL once from the executors; failures give a NULL status and an error text.
+
+    The requests are spread over ``partitions`` tasks, by default four for each core.
+    """
     def transport(sent: DataFrame) -> DataFrame:
         spread = sent.select("request_id", "url")
-        spread = spread.repartition(partitions, "request_id") if partitions else spread
+        tasks = partitions or 4 * sent.sparkSession.sparkContext.defaultParallelism
+        spread = spread.repartition(tasks, "request_id")
         return spread.mapInPandas(_http_partition(timeout_seconds), ANSWER_SCHEMA)
     return transport
 

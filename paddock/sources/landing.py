@@ -147,10 +147,15 @@ def _relative(file_path: Column, root: str) -> Column:
     ).otherwise(file_path)
 
 
+def _decoded(path: Column) -> Column:
+    """A path as it is on disk: Spark's file metadata percent-encodes white space, '%' and the like, but not '+'."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def _listing_from_text(df: DataFrame, root: str) -> DataFrame:
     return df.select(
-        _relative(F.col("_metadata.file_path"), root).alias("source_path"),
-        F.col("_metadata.file_name").alias("source_file_name"),
+        _relative(_decoded(F.col("_metadata.file_path")), root).alias("source_path"),
+        _decoded(F.col("_metadata.file_name")).alias("source_file_name"),
         F.col("_metadata.file_modification_time").alias("source_file_load_date"),
         F.col("value"),
     )

@@ -3,13 +3,16 @@
 Each observation table is read as a stream; ``foreachBatch`` applies a micro-batch to the stored
 target and rewrites only the key buckets it touched (dynamic partition overwrite):
 
-* **Latest state (SCD1)** is associative: the new content of a touched bucket is the latest
-  row per key over the bucket's stored rows plus the batch. Replaying a batch changes nothing.
-* **History (SCD2)** is not: a late observation can split a version that was compacted before
-  it arrived. The observations themselves are the source of truth: each batch is appended to a
-  bucketed observation store (partition ``bucket``/``batch_id``, overwritten on replay), and
-  the history of every touched bucket is recomputed from the store. Keys outside the touched
-  buckets are never read.
+* **From stored observations** (``append_observations``, ``recompute_history``): each batch is
+  appended to a bucketed observation store (partition ``bucket``/``batch_id``, overwritten on
+  replay), and every touched bucket of the target is computed anew from the store. A late
+  observation can so split a version that was compacted before it arrived, and a bucket lost by
+  a stop in the middle of a write comes back when the batch is replayed.
+* **Into the target** (``merge_latest``): the new content of a touched bucket is the latest row
+  per key over the bucket's stored rows plus the batch. It needs no store, but the target is its
+  own source, so keep a copy of it elsewhere.
+
+Keys outside the touched buckets are never read.
 
 The cost of a batch follows the size of the touched buckets, so the bucket count should grow
 with the tables. Every write goes through ``DataFrame.checkpoint`` (the shared folder named by
@@ -29,8 +32,10 @@ from paddock.session import has_data
 BATCH_ID = "batch_id"
 
 
-def _touched(batch: DataFrame) -> DataFrame:
-    return batch.select(layout.BUCKET).distinct()
+def _in_touched(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a stored table in the buckets of ``batch``; other buckets' folders are not read."""
+    touched = [row[0] for row in batch.select(layout.BUCKET).distinct().collect()]
+    return table.where(F.col(layout.BUCKET).isin(touched))
 
 
 def merge_latest(spark: SparkSession, batch: DataFrame, target_path: str, keys: Sequence[str], sequence_by: str,
@@ -38,7 +43,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target_path: str, keys:
     """Apply one batch to a bucketed latest-state table."""
     rows = layout.with_bucket(batch.where(scd._not_null([*keys, sequence_by])), keys, n_buckets)
     if has_data(spark, target_path):
-        stored = spark.read.parquet(target_path).join(F.broadcast(_touched(rows)), layout.BUCKET, "left_semi")
+        stored = _in_touched(spark.read.parquet(target_path), rows)
         rows = rows.unionByName(stored.select(*rows.columns))
     merged = scd.scd1(rows, keys, sequence_by, tiebreak, columns=rows.columns).checkpoint()
     layout.write_buckets(merged, target_path, sort_by, touched_only=True)
@@ -49,7 +54,7 @@ def append_observations(batch: DataFrame, batch_id: int, store_path: str, keys:
     """Append a batch to a bucketed observation store; a replayed batch id replaces itself."""
     rows = layout.with_bucket(batch, keys, n_buckets).withColumn(BATCH_ID, F.lit(batch_id))
     (
-        rows.write.mode("overwrite")
+        rows.repartition(layout.BUCKET).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(layout.BUCKET, BATCH_ID)
         .parquet(store_path)
@@ -60,8 +65,7 @@ def append_observations(batch: DataFrame, batch_id: int, store_path: str, keys:
 def recompute_history(spark: SparkSession, batch_rows: DataFrame, store_path: str, target_path: str,
                       build: Callable[[DataFrame], DataFrame], sort_by: Sequence[str]) -> None:
     """Rebuild the history of the buckets the batch touched from all their observations."""
-    touched = _touched(batch_rows)
-    observations = spark.read.parquet(store_path).join(F.broadcast(touched), layout.BUCKET, "left_semi").drop(BATCH_ID)
+    observations = _in_touched(spark.read.parquet(store_path), batch_rows).drop(BATCH_ID)
     history = build(observations).checkpoint()
     layout.write_buckets(history, target_path, sort_by, touched_only=True)
 

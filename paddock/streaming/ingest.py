@@ -19,8 +19,7 @@ The raw stream has two sources:
   Parquet files (with a ``delivery_day`` column). Each path is read once: on the first day it
   was written, with its last content of that day, as a daily run would have found it; the load
   time is the end of that day. Resolved paths are kept in a table, so the answer does not
-  depend on how days are grouped into runs or micro-batches, provided deliveries arrive in day
-  order.
+  depend on how days are grouped into runs, provided whole days are delivered in day order.
 """
 
 from __future__ import annotations
@@ -93,11 +92,12 @@ def raw_stream_from_directory(spark: SparkSession, landing_root: str, loaded_at:
 RESOLVED_SCHEMA = "path string, modified_at timestamp, size_bytes bigint, content string, delivery_day date"
 
 
-def resolve_write_log(spark: SparkSession, log_dir: str, reads_dir: str, checkpoint: str,
-                      max_files_per_trigger: int = 1000) -> None:
+def resolve_write_log(spark: SparkSession, log_dir: str, reads_dir: str, checkpoint: str) -> None:
     """Stage one of the write-log replay: which write of each new path a daily run read.
 
-    Each micro-batch of the log is reduced per path to the last write of its first delivery
+    Everything delivered since the last run is resolved at once, without a file limit: a day's
+    writes of one path can lie in several files, and its last one counts. The aggregate can spill,
+    and the parsing after it is bounded (``raw_stream_from_write_log``). The log is reduced per path to the last write of its first delivery
     day (one aggregate, partial step before the shuffle, so a path written many times costs one
     row per map task), paths already resolved by earlier batches are dropped with an anti-join,
     and the rest is written to ``reads_dir/batch=<id>``; a replayed batch replaces its own
@@ -105,7 +105,6 @@ def resolve_write_log(spark: SparkSession, log_dir: str, reads_dir: str, checkpo
     """
     log = (
         spark.readStream.schema(WRITE_LOG_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("recursiveFileLookup", "true")
         .parquet(log_dir)
     )

@@ -34,7 +34,7 @@ def _mismatch(value, dt: T.DataType) -> bool:
         return isinstance(value, bool) or not isinstance(value, int) or not (-(2**63) <= value < 2**63)
     if isinstance(dt, T.DoubleType):
         return isinstance(value, bool) or not isinstance(value, (int, float))
-    return False  # text accepts any scalar; objects and arrays are read as their JSON text
+    return isinstance(value, (bool, dict, list))  # only a number may stand where text is due
 
 
 def _unknown(value, dt: T.DataType, prefix: str) -> list[str]:
