@@ -5,8 +5,8 @@
    band meet in a bucket.
 3. In each bucket up to ``CHOSEN`` texts, drawn anew for each bucket, are compared with all others.
    The work stays in proportion to the bucket even if most of the table meets there. Similar texts
-   share several buckets, so in all but very large ones nearly every pair is compared somewhere, and
-   large groups are held together by very many links.
+   share several buckets, so in groups of up to a few dozen texts nearly every similar pair is
+   compared somewhere, and larger groups are held together by very many links.
 4. Pairs whose signatures agree well enough are verified on the texts' whole shingle multisets.
 5. Linked texts form a class, through any number of links.
 """
@@ -24,7 +24,7 @@ from paddock.llm.components import components
 from paddock.llm.hashing import blocks
 
 BANDS = 24
-CHOSEN = 8
+CHOSEN = 4
 BAND_BYTES = SLOTS * SLOT_BYTES // BANDS
 #: A pair is left unverified if its signatures agree by this much less than asked, over four standard deviations.
 MARGIN = 0.15
@@ -99,7 +99,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
         pairs = pairs.join(signed.select(F.col("id").alias(end), F.col("signature").alias(f"{end}_signature")), end)
     likely = pairs.where(_agreement("a_signature", "b_signature") >= similarity - MARGIN).select("a", "b").checkpoint()
 
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(texts.select("id", "text_key"), "id").checkpoint()
+    wanted = likely.select(F.col("a").alias("id")).distinct().union(likely.select("b").distinct()).distinct().join(texts.select("id", "text_key"), "id").checkpoint()
     keys = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted
     bags = documents.where("text is not null").select(_text_key().alias("text_key"), "text").join(keys, "text_key").select("id", _bag("text").alias("bag"))
     bags = bags.groupBy("id").agg(F.first("bag").alias("bag"))

@@ -87,6 +87,18 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 0 for i in range(31)} | {i: 100 for i in range(100, 130)}
 
 
+def test_components_of_random_graphs(spark):
+    rng = random.Random(1)
+    links = [(rng.randrange(200), rng.randrange(200)) for _ in range(130)]
+    expected = {i: i for link in links if link[0] != link[1] for i in link}
+    for _ in range(200):
+        for a, b in links:
+            if a != b:
+                expected[a] = expected[b] = min(expected[a], expected[b])
+    found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == expected
+
+
 def test_fingerprints_follow_the_next_document(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(_words(rng, rng.randint(0, 150)))) for i in range(60)] + [(60, None), (61, "é"), (62, ""), (63, "same"), (64, "same")]
