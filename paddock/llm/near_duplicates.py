@@ -3,12 +3,16 @@
 1. Exact copies are merged, so that a text counts once however often it occurs.
 2. Each text gets a BagMinHash signature, which is cut into ``BANDS`` bands. Texts with an equal
    band meet in a bucket.
-3. In each bucket up to ``CHOSEN`` texts, drawn anew for each bucket, are compared with all others.
-   The work stays in proportion to the bucket even if most of the table meets there. Similar texts
-   share several buckets, so in groups of up to a few dozen texts nearly every similar pair is
-   compared somewhere, and larger groups are held together by very many links.
+3. In each bucket the most central text, the one that meets most others over all its buckets, is
+   compared with all others. In a group of edited copies this is a text near the original, and the
+   same for nearly all buckets, so one comparison for each copy links most of the group.
 4. Pairs whose signatures agree well enough are verified on the texts' whole shingle multisets.
-5. Linked texts form a class, through any number of links.
+   Linked texts form a class, through any number of links.
+5. A second search finds links between classes: in buckets with several classes, up to ``CHOSEN``
+   texts, drawn anew for each bucket, are compared with those of other classes.
+
+So the work of a bucket grows with its texts and not with its pairs, even if most of the table meets
+there.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from paddock.llm.components import components
 from paddock.llm.hashing import blocks
 
 BANDS = 24
+#: Texts of each bucket that the second search compares with all others.
 CHOSEN = 4
 BAND_BYTES = SLOTS * SLOT_BYTES // BANDS
 #: A pair is left unverified if its signatures agree by this much less than asked, over four standard deviations.
@@ -73,42 +78,69 @@ def _buckets() -> Column:
     )
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) to compare, from the bucket keys of ``texts`` (id, buckets)."""
+def _crowds(texts: DataFrame) -> DataFrame:
+    """How many texts each of ``texts`` (id, buckets) meets over all its buckets; those that meet none have no row."""
     rows = texts.select("id", F.explode("buckets").alias("bucket"))
-    draw = F.xxhash64("id", "bucket")
-    drawn = [F.min_by("id", F.when(F.pmod(draw, F.lit(CHOSEN)) == i, draw)) for i in range(CHOSEN)]
-    chosen = rows.groupBy("bucket").agg(F.array(*drawn).alias("chosen"), F.count("*").alias("rows")).where("rows > 1")
-    compared = rows.join(chosen, "bucket").select("id", F.explode(F.array_compact("chosen")).alias("chosen")).where("id <> chosen")
-    return compared.select(F.least("id", "chosen").alias("a"), F.greatest("id", "chosen").alias("b")).distinct()
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("rows")).where("rows > 1")
+    return rows.join(shared, "bucket").groupBy("id").agg(F.sum("rows").alias("crowd"))
 
 
-def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Returns text_key, the digest of a text, and class_key, which texts of one class share.
+def candidate_pairs(texts: DataFrame, first: Column, chosen: int) -> DataFrame:
+    """Distinct pairs (a, b) of different classes to compare, from ``texts`` (id, class, crowd, buckets).
 
-    One row for each different text with at least one word. Texts with fewer than five words are
-    similar only if all their words are equal. Null texts and texts without words have no row: they
-    are nobody's duplicate.
+    The texts of a bucket are dealt into ``chosen`` parts; the one with the smallest value of
+    ``first`` in each part is paired with the whole bucket.
     """
-    texts = documents.where("text is not null").select(_text_key().alias("text_key"), _signature("text").alias("signature"))
-    texts = texts.groupBy("text_key").agg(F.first("signature").alias("signature")).where("signature is not null").checkpoint()
-    texts = texts.withColumn("id", F.monotonically_increasing_id())
-    signed = texts.select("id", "signature")
-    pairs = candidate_pairs(signed.select("id", _buckets().alias("buckets")))
+    rows = texts.select("id", "class", "crowd", F.explode("buckets").alias("bucket"))
+    part = F.pmod(F.xxhash64("id", "bucket"), F.lit(chosen))
+    drawn = [F.min_by(F.struct("id", "class"), F.when(part == i, first)) for i in range(chosen)]
+    mixed = rows.groupBy("bucket").agg(F.array_compact(F.array(*drawn)).alias("drawn"), (F.min("class") < F.max("class")).alias("mixed")).where("mixed")
+    compared = rows.join(mixed, "bucket").select("id", "class", F.explode("drawn").alias("other")).where("class <> other.class")
+    return compared.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
+
+
+def _links(documents: DataFrame, texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` whose whole texts are similar. ``texts`` has id, text_key and signature."""
     for end in ("a", "b"):
-        pairs = pairs.join(signed.select(F.col("id").alias(end), F.col("signature").alias(f"{end}_signature")), end)
+        pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("signature").alias(f"{end}_signature")), end)
     likely = pairs.where(_agreement("a_signature", "b_signature") >= similarity - MARGIN).select("a", "b").checkpoint()
-
-    wanted = likely.select(F.col("a").alias("id")).distinct().union(likely.select("b").distinct()).distinct().join(texts.select("id", "text_key"), "id").checkpoint()
+    ids = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
+    wanted = ids.join(texts.select("id", "text_key"), "id").checkpoint()
     keys = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted
     bags = documents.where("text is not null").select(_text_key().alias("text_key"), "text").join(keys, "text_key").select("id", _bag("text").alias("bag"))
     bags = bags.groupBy("id").agg(F.first("bag").alias("bag"))
     verified = likely
     for end in ("a", "b"):
         verified = verified.join(bags.select(F.col("id").alias(end), F.col("bag").alias(f"{end}_bag")), end)
-    linked = components(verified.where(_similarity("a_bag", "b_bag") >= similarity).select("a", "b"))
-    named = texts.select("id", "text_key").join(linked.withColumnRenamed("node", "id"), "id", "left")
-    return named.select("text_key", F.coalesce("component", "id").alias("class_key"))
+    return verified.where(_similarity("a_bag", "b_bag") >= similarity).select("a", "b").checkpoint()
+
+
+def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (id, class) after joining those that ``links`` (a, b) connect."""
+    for end in ("a", "b"):
+        links = links.join(classes.select(F.col("id").alias(end), F.col("class").alias(f"{end}_class")), end)
+    joined = components(links.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")).distinct())
+    return classes.join(joined.withColumnRenamed("node", "class"), "class", "left").select("id", F.coalesce("component", "class").alias("class"))
+
+
+def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Returns text_key, the digest of a text, and class_key, which texts of one class share.
+
+    One row for each different text with at least one word. Texts with fewer than five words are
+    similar only if all their words are equal. Null texts and texts without words have no row: they
+    are nobody's duplicate.
+    """
+    texts = documents.where("text is not null").select(_text_key().alias("text_key"), _signature("text").alias("signature"))
+    texts = texts.groupBy("text_key").agg(F.first("signature").alias("signature")).where("signature is not null").checkpoint()
+    texts = texts.withColumn("id", F.monotonically_increasing_id())
+    bucketed = texts.select("id", _buckets().alias("buckets"))
+    meeting = bucketed.join(_crowds(bucketed), "id").checkpoint()
+    classes = meeting.select("id", F.col("id").alias("class"))
+    central, drawn = F.struct(-F.col("crowd"), "id"), F.xxhash64("bucket", "id")
+    for first, chosen in ((central, 1), (drawn, CHOSEN)):
+        found = _links(documents, texts, candidate_pairs(meeting.join(classes, "id"), first, chosen), similarity)
+        classes = _joined(classes, found).checkpoint()
+    return texts.join(classes, "id", "left").select("text_key", F.coalesce("class", "id").alias("class_key"))
 
 
 def duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
