@@ -15,31 +15,16 @@ from paddock.functions.rescue import parse_with_rescue
 
 
 def duplicate_content(listing: DataFrame) -> DataFrame:
-    """Files whose text is byte-for-byte identical to another read file's.
+    """Files whose text is identical to another read file's.
 
-    Grouped by a SHA-256 digest and the byte length, so the shuffle carries a fixed-size key
-    rather than the text. Each group also checks ``min(text) == max(text)``; a group that fails
-    it (a digest collision) is regrouped by the text itself, so the answer stays exact.
+    Texts are equal if their SHA-256 digests and byte lengths are, so no text is shuffled.
     """
-    keyed = listing.select(
-        "source_path", "value",
-        F.sha2(F.col("value"), 256).alias("digest"),
-        F.octet_length("value").alias("n"),
-    )
+    content = [F.sha2("value", 256).alias("digest"), F.octet_length("value").alias("n")]
+    keyed = listing.select("source_path", *content)
     groups = keyed.groupBy("digest", "n").agg(
-        F.count(F.lit(1)).alias("group_size"),
-        F.min("source_path").alias("group_first_path"),
-        (F.min("value") == F.max("value")).alias("uniform"),
-    ).where(F.col("group_size") >= 2)
-    uniform = keyed.join(groups.where("uniform"), ["digest", "n"]).select(
-        "source_path", "group_first_path", "group_size"
-    )
-    mixed_rows = keyed.join(groups.where(~F.col("uniform")).select("digest", "n"), ["digest", "n"])
-    mixed_groups = mixed_rows.groupBy("value").agg(
-        F.count(F.lit(1)).alias("group_size"), F.min("source_path").alias("group_first_path")
+        F.min("source_path").alias("group_first_path"), F.count(F.lit(1)).alias("group_size")
     ).where(F.col("group_size") >= 2)
-    mixed = mixed_rows.join(mixed_groups, "value").select("source_path", "group_first_path", "group_size")
-    return uniform.unionByName(mixed)
+    return keyed.join(groups, ["digest", "n"]).select("source_path", "group_first_path", "group_size")
 
 
 def latest_file_per_race(valid: DataFrame) -> DataFrame:
@@ -58,28 +43,35 @@ def late_observations(race_drivers: DataFrame) -> DataFrame:
     """Driver rows loaded after a later race of the same driver had been loaded.
 
     ``latest_before`` is the greatest race date among the driver's rows with a strictly smaller
-    file time. It is the greater of two parts, so that no window holds all rows of one driver:
-    a running maximum inside (driver, UTC day of the file time) over a range frame, and the
-    maximum of all earlier days from a per-(driver, day) table with one row per day.
+    file time. A race date counts from its first load on, so each row is compared with one list
+    per driver that holds the first load of each race date. The calendar bounds its length.
     """
-    rows = race_drivers.where(F.col("driver_id").isNotNull() & F.col("race_date").isNotNull()).withColumn(
-        "__day", utc_date(F.col("source_file_load_date"))
-    ).withColumn("__t", F.unix_micros(F.col("source_file_load_date").cast("timestamp")))
-    same_day = Window.partitionBy("driver_id", "__day").orderBy("__t").rangeBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy("driver_id", "__day").agg(F.max("race_date").alias("__day_max"))
-    earlier = days.select(
-        "driver_id", "__day",
-        F.max("__day_max").over(
-            Window.partitionBy("driver_id").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("__earlier"),
-    )
-    with_before = rows.withColumn("__within", F.max("race_date").over(same_day)).join(earlier, ["driver_id", "__day"])
-    latest_before = F.greatest(F.col("__within"), F.col("__earlier"))
-    return with_before.withColumn("latest_before", latest_before).where(
+    rows = race_drivers.where(F.col("driver_id").isNotNull() & F.col("race_date").isNotNull())
+    firsts = rows.groupBy("driver_id", "race_date").agg(F.min("source_file_load_date").alias("loaded"))
+    dates = firsts.groupBy("driver_id").agg(F.collect_list(F.struct("race_date", "loaded")).alias("dates"))
+    before = F.filter("dates", lambda d: d["loaded"] < F.col("source_file_load_date"))
+    return rows.join(dates, "driver_id").withColumn("latest_before", F.array_max(before)["race_date"]).where(
         F.col("latest_before") > F.col("race_date")
     ).select("source_path", "result_index", "driver_id", "race_date", "latest_before")
 
 
+def missing_rounds(valid: DataFrame) -> DataFrame:
+    """Runs of rounds without a valid document, up to the last known round of each season.
+
+    A season belongs to the API base in front of the last three segments of ``api_url``.
+    """
+    base = r"(?s)^(.*)/[^/]*/[^/]*/[^/]*\z"
+    held = valid.where(F.col("api_url").rlike(base) & F.col("season_year").isNotNull() & (F.col("race_round") >= 1)).select(
+        F.regexp_extract("api_url", base, 1).alias("base_url"), "season_year", "race_round"
+    ).distinct()
+    previous = F.lag("race_round", 1, 0).over(Window.partitionBy("base_url", "season_year").orderBy("race_round"))
+    gaps = held.withColumn("first_round", previous + 1).withColumn("last_round", F.col("race_round") - 1)
+    return gaps.where(F.col("first_round") <= F.col("last_round")).select(
+        "base_url", "season_year", "first_round", "last_round",
+        (F.col("last_round") - F.col("first_round") + 1).cast("bigint").alias("rounds"),
+    )
+
+
 def mid_season_transfers(fact: DataFrame) -> DataFrame:
     """Drivers with at least two distinct teams in one season."""
     rows = fact.where(F.col("season_year").isNotNull() & F.col("team_id").isNotNull())

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as _dt
+import fcntl
 import os
 from collections.abc import Callable, Iterator
 
@@ -41,19 +42,17 @@ class RunInProgress(RuntimeError):
 
 @contextlib.contextmanager
 def single_writer(table_root: str) -> Iterator[None]:
-    """Hold an exclusive lock file in ``table_root`` for the duration of a run."""
+    """Hold an exclusive lock on a file in ``table_root`` for the duration of a run.
+
+    The operating system frees the lock when its process ends, so a killed run blocks nobody.
+    """
     os.makedirs(table_root, exist_ok=True)
-    lock = os.path.join(table_root, "_run.lock")
-    try:
-        fd = os.open(lock, os.O_CREAT | os.O_EXCL | os.O_WRONLY)
-    except FileExistsError as exc:
-        raise RunInProgress(f"another run holds {lock}") from exc
-    try:
-        os.write(fd, str(os.getpid()).encode())
+    with open(os.path.join(table_root, "_run.lock"), "a") as lock:
+        try:
+            fcntl.flock(lock, fcntl.LOCK_EX | fcntl.LOCK_NB)
+        except BlockingIOError as exc:
+            raise RunInProgress(f"another run holds {lock.name}") from exc
         yield
-    finally:
-        os.close(fd)
-        os.remove(lock)
 
 
 def table_path(table_root: str, name: str) -> str:

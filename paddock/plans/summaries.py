@@ -175,3 +175,15 @@ def circuit_winners(fact: DataFrame, dim_drivers: DataFrame, dim_teams: DataFram
         .select("circuit_id", "circuit_name", "season_year", "race_id", "race_date", "driver_id", "driver_name",
                 "team_id", "team_name")
     )
+
+
+def teammate_duels(fact: DataFrame) -> DataFrame:
+    """Per season, team and pair of drivers: shared races, and how often each finished ahead."""
+    race = ["season_year", "race_id", "team_id"]
+    cars = fact.select(*race, "driver_id", finish_position(F.col("driver_race_final_position")).alias("pos"))
+    first, second = (cars.withColumnsRenamed({"driver_id": f"driver_{x}", "pos": f"pos_{x}"}) for x in "ab")
+    return first.join(second, race).where("driver_a < driver_b").groupBy("season_year", "team_id", "driver_a", "driver_b").agg(
+        F.count(F.lit(1)).alias("races"),
+        F.count_if(F.col("pos_a") < F.col("pos_b")).alias("a_ahead"),
+        F.count_if(F.col("pos_b") < F.col("pos_a")).alias("b_ahead"),
+    )

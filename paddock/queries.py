@@ -151,6 +151,14 @@ def mid_season_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.mid_season_transfers(race_run(spark, tables_dir).fact)
 
 
+def missing_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.missing_rounds(documents.valid_races(race_run(spark, tables_dir).valid_wide))
+
+
+def teammate_duels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.teammate_duels(race_run(spark, tables_dir).fact)
+
+
 def keyed_layout_write(spark: SparkSession, tables_dir: str, path: str, n_buckets: int = 64) -> DataFrame:
     """Store the fact at ``path`` in ``n_buckets`` race_id buckets and read it back."""
     fact = layout.with_bucket(race_run(spark, tables_dir).fact, ["race_id"], n_buckets)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,3 +49,14 @@ def test_single_writer(tmp_path):
                 pass
     with jobs.single_writer(str(tmp_path)):
         pass
+
+
+def test_a_killed_run_frees_the_lock(tmp_path):
+    code = "import sys, time; from paddock.plans import jobs\nwith jobs.single_writer(sys.argv[1]): print('held', flush=True); time.sleep(60)"
+    with subprocess.Popen([sys.executable, "-c", code, str(tmp_path)], stdout=subprocess.PIPE, env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}) as run:
+        assert run.stdout.readline() == b"held\n"
+        with pytest.raises(jobs.RunInProgress), jobs.single_writer(str(tmp_path)):
+            pass
+        run.kill()
+    with jobs.single_writer(str(tmp_path)):
+        pass

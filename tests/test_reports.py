@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.casts import strict_date, strict_int
 from paddock.functions.rescue import parse_with_rescue, race_document_schema
-from paddock.plans import jobs, summaries
+from paddock.plans import analysis, jobs, summaries
 from paddock.sources import landing
 
 
@@ -68,3 +68,19 @@ def test_a_days_last_write_counts_for_any_file_limit(spark, tmp_path):
         root = str(tmp_path / f"tables{limit}")
         jobs.ingest_write_log(spark, str(tmp_path / "log"), root, str(tmp_path / f"ck{limit}"), max_files_per_trigger=limit, only={"raw_race"})
         assert [r.season for r in spark.read.parquet(root + "/raw_race").collect()] == [3]
+
+
+def test_missing_rounds_lists_each_gap(spark):
+    url = "https://h.test/api/s3/2023/{}/race"
+    rows = [(url.format(n), 2023, n) for n in (2, 2, 3, 7)] + [(url.format(1), 2024, 1), ("a/b", 2023, 9), (url.format(9), None, 9), (None, 2023, 9)]
+    valid = spark.createDataFrame(rows, "api_url string, season_year long, race_round int")
+    base = "https://h.test/api/s3"
+    assert sorted(tuple(r) for r in analysis.missing_rounds(valid).collect()) == [(base, 2023, 1, 1, 1), (base, 2023, 4, 6, 3)]
+
+
+def test_teammate_duels_count_every_pair(spark):
+    rows = [(2024, "r1", "t", "a", "1"), (2024, "r1", "t", "b", "2"), (2024, "r1", "t", "c", "NC"), (2024, "r2", "t", "b", "3"),
+            (2024, "r2", "t", "a", "10"), (2024, "r2", "u", "c", "1"), (None, "r3", "t", "a", "1"), (None, "r3", "t", "b", "2")]
+    fact = spark.createDataFrame(rows, "season_year int, race_id string, team_id string, driver_id string, driver_race_final_position string")
+    got = sorted(tuple(r) for r in summaries.teammate_duels(fact).collect())
+    assert got == [(2024, "t", "a", "b", 2, 1, 1), (2024, "t", "a", "c", 1, 0, 0), (2024, "t", "b", "c", 1, 0, 0)]
