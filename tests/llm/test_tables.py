@@ -7,8 +7,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from paddock.llm import near_duplicates
 from paddock.llm.bag_minhash import agreement, shingles, signatures, weighted_jaccard
 from paddock.llm.components import components
 from paddock.llm.edit_fingerprints import compare_with_next, edited, near_texts
@@ -70,6 +72,28 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [classes[i] for i in short] == [short[0], short[0], *short[2:]]
 
 
+@pytest.mark.parametrize("part", [256, 16])
+def test_links_in_crowded_buckets_are_all_found(spark, monkeypatch, part):
+    """Copies of one text in many pairs: only the two of a pair are similar, but all meet in the same buckets."""
+    monkeypatch.setattr(near_duplicates, "PART_TEXTS", part)
+    rng = random.Random(12)
+    base, texts = _words(rng, 400), []
+    for _ in range(350):
+        own = list(base)
+        for place in rng.sample(range(400), 10):
+            own[place] = _words(rng, 1)[0]
+        for _ in range(2):
+            copy = list(own)
+            for place in rng.sample(range(400), 4):
+                copy[place] = _words(rng, 1)[0]
+            texts.append(" ".join(copy))
+    bags = [shingles([t])[1:] for t in texts]
+    links = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if weighted_jaccard(bags[a], bags[b]) >= 0.8]
+    classes = {r.doc_id: r.class_id for r in duplicate_classes(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()}
+    assert len(links) > 300 and len(set(classes.values())) > 300
+    assert [(a, b) for a, b in links if classes[a] != classes[b]] == []
+
+
 def test_one_document_of_each_class_stays(spark):
     rows = _near_table()
     table = spark.createDataFrame([*rows, rows[0], rows[0]], SCHEMA).withColumns({"class_key": F.lit(1), "id": F.lit("x")})
