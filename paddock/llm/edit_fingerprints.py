@@ -23,9 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.components import components
 from paddock.llm.hashing import blocks, mix
-from paddock.llm.near_duplicates import candidate_pairs
+from paddock.llm.near_duplicates import candidate_pairs, joined, meeting_texts
 
 BITS = 512
 BLOCK = 1 << 22
@@ -168,10 +167,21 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_between_classes(texts: DataFrame) -> DataFrame:
+    """All distinct pairs (a, b) of texts that share a bucket but no class, from ``texts`` (id, class, buckets)."""
+    rows = texts.select("id", "class", F.explode("buckets").alias("bucket"))
+    mixed = rows.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").select("bucket")
+    rows = rows.join(mixed, "bucket")
+    others = rows.select("bucket", F.col("id").alias("other"), F.col("class").alias("other_class"))
+    pairs = rows.join(others, "bucket").where("id < other and class <> other_class")
+    return pairs.select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+
+
 def near_texts(documents: DataFrame, share: float = 0.05) -> DataFrame:
     """Classes of texts that few edits turn into each other.
 
-    Two texts are linked if their edit distance is at most ``share`` of the longer one's length.
+    Two texts are linked if their edit distance is at most ``share`` of the longer one's length. Each
+    bucket's most central text is compared with the others first, then all pairs that this left in different classes.
     Returns text and class_id for every different text that is neither null nor empty.
     """
 
@@ -185,10 +195,16 @@ def near_texts(documents: DataFrame, share: float = 0.05) -> DataFrame:
         return pd.Series(found, dtype=object)
 
     texts = documents.select("text").where("text <> ''").distinct().checkpoint().withColumn("id", F.monotonically_increasing_id())
-    pairs = candidate_pairs(texts.select("id", buckets("text").alias("buckets")))
-    for end in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("text").alias(f"{end}_text")), end)
-    most = F.floor(F.greatest(F.char_length("a_text"), F.char_length("b_text")) * share)
-    distance = F.levenshtein("a_text", "b_text")
-    linked = components(pairs.where(F.abs(F.char_length("a_text") - F.char_length("b_text")) <= most).where(distance <= most).select("a", "b"))
-    return texts.join(linked.withColumnRenamed("node", "id"), "id", "left").select("text", F.coalesce("component", "id").alias("class_id"))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        for end in ("a", "b"):
+            pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("text").alias(f"{end}_text")), end)
+        most = F.floor(F.greatest(F.char_length("a_text"), F.char_length("b_text")) * share)
+        alike = pairs.where(F.abs(F.char_length("a_text") - F.char_length("b_text")) <= most)
+        return alike.where(F.levenshtein("a_text", "b_text") <= most).select("a", "b").checkpoint()
+
+    meeting = meeting_texts(texts.select("id", buckets("text").alias("buckets")).checkpoint()).checkpoint()
+    classes = meeting.select("id", F.col("id").alias("class"))
+    classes = joined(classes, near(candidate_pairs(meeting))).checkpoint()
+    classes = joined(classes, near(_pairs_between_classes(meeting.join(classes, "id")))).checkpoint()
+    return texts.join(classes, "id", "left").select("text", F.coalesce("class", "id").alias("class_id"))

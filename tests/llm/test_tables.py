@@ -146,6 +146,19 @@ def test_near_texts_by_edit_distance(spark):
     assert len(found) == 13 and sorted(found.groupby("class_id").size()) == [3, 3, 3, 4]
 
 
+def test_near_texts_in_crowded_buckets(spark):
+    """Copies of one text in pairs: only the two of a pair are near enough, but all meet in the same buckets."""
+    rng = random.Random(7)
+    base, rows = " ".join(_words(rng, 60)), []
+    for i in range(30):
+        own = list(base)
+        for place in rng.sample(range(len(base)), 12):
+            own[place] = rng.choice("KLMNOPQR")
+        rows += [(i, "".join(own)), (i, "".join(own[:-1]) + "#")]
+    found = {r.text: r.class_id for r in near_texts(spark.createDataFrame(rows, SCHEMA), share=0.02).collect()}
+    assert len(set(found.values())) == 30 and all(found[a] == found[b] for (_, a), (_, b) in zip(rows[::2], rows[1::2], strict=True))
+
+
 def test_inner_products_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.integers(-60, 60, (700, 6)) * rng.integers(0, 4, (700, 1))
