@@ -8,7 +8,7 @@ so the format and length stay. Surrogates of given names end as names of that ge
 The same value gets the same surrogate everywhere, however it is written, so references between
 documents survive. Different values never share a surrogate: all values of the corpus are checked
 against each other, and where two collide, or a surrogate is a value that really occurs, one of them
-draws again.
+draws again. Later draws have more room, in the end by getting longer, so that every value finds one.
 """
 
 from __future__ import annotations
@@ -45,6 +45,8 @@ _ADDRESS = {
 _GENDER = {word: gender for gender, words in _ADDRESS.items() for word in words.split()}
 _INITIALS = "".join(sorted({word[0] for word in _GENDER}))
 _NAME = re.compile(rf"([{_INITIALS}][a-zñ]{{1,11}})\.? ((?:[^\W\d_a-zß-ÿ][^\W\d_]+(?:-[^\W\d_]+)?)(?: [^\W\d_a-zß-ÿ][^\W\d_]+){{0,2}})")
+#: After so many draws a surrogate no longer has to end or count like its value; after as many again it gets longer.
+TRIES = 4
 #: Vowels and consonants by script; a letter becomes another of its own row.
 _ROWS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоу", "бвгдзклмнпрст", "αειου", "βγδζκλμνπρστ")
 _ROW = {c: row for row in _ROWS for c in row} | dict.fromkeys("àáâãäåèéêëìíîïòóôõöùúûüæœø", _ROWS[0]) | dict.fromkeys("çñßýÿ", _ROWS[1])
@@ -110,9 +112,15 @@ def _letter(char: str, draw: int) -> str:
 def surrogate(secret: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The made-up canonical value for a canonical value; each attempt gives another."""
     draws = _draws(secret, kind, value, attempt)
+    wider = attempt // TRIES
     if kind == "ip":
-        ranges = {1: (1, 9), 2: (10, 99), 3: (100, 254)}
+        ranges = dict.fromkeys((1, 2, 3), (1, 254)) if wider else {1: (1, 9), 2: (10, 99), 3: (100, 254)}
         return ".".join(str(low + next(draws) * 251 % (high - low + 1)) for low, high in (ranges[len(part)] for part in value.split(".")))
+    more = max(0, wider - 1)
+    if kind == "email":
+        value = "a" * more + value
+    else:
+        value += (value * more)[:more] if kind in ("family", *_ENDINGS) else "0" * more
     kept = value.rfind(".") if kind == "email" else len(value)
     made = []
     for i, char in enumerate(value):
@@ -123,7 +131,7 @@ def surrogate(secret: bytes, kind: str, value: str, attempt: int = 0) -> str:
             made.append("0123456789"[draw % 10] if char.isdigit() else "abcdef"[draw % 6])
         else:
             made.append(str(draw % 10) if char.isdigit() else _letter(char, draw))
-    if kind in _ENDINGS and made:
+    if kind in _ENDINGS and made and not wider:
         made[-1] = _ENDINGS[kind].get(_ROW.get(value[-1], ""), made[-1])
     return "".join(made)
 
@@ -132,8 +140,10 @@ def written_like(made: str, value: str, kind: str) -> str:
     """A surrogate in the writing of the value that it replaces: its separators and capitals."""
     if kind in ("ssn", "phone", "card"):
         digits = iter(made)
-        return "".join(next(digits) if c.isdigit() else c for c in value)
-    return "".join(m.upper() if c.isupper() else m for m, c in zip(made, value, strict=True)) if len(made) == len(value) else made
+        return "".join([*(next(digits) if c.isdigit() else c for c in value), *digits])
+    if len(made) != len(value):
+        return made.upper() if value.isupper() else made[:1].upper() + made[1:] if value[:1].isupper() else made
+    return "".join(m.upper() if c.isupper() else m for m, c in zip(made, value, strict=True))
 
 
 def replace(text: str, secret: bytes, attempts: dict[str, int]) -> tuple[str, int]:

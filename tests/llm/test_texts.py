@@ -16,7 +16,7 @@ from paddock.llm.html_blocks import read_blocks
 from paddock.llm.language import codewords, fit_language, language
 from paddock.llm.main_text import fit_main_text, main_text
 from paddock.llm.packing import cut_pieces, pack
-from paddock.llm.surrogates import find, redrawn, replace_personal_data, surrogate
+from paddock.llm.surrogates import find, redrawn, replace_personal_data, surrogate, written_like
 from paddock.llm.toxicity import fit_toxicity, toxicity
 from paddock.llm.word_bpe import encode
 
@@ -152,5 +152,19 @@ def test_colliding_surrogates_are_drawn_again(spark):
     assert len(set(made)) == len(values) and not set(made) & set(values)
 
 
+def test_every_short_name_finds_a_surrogate(spark):
+    """Made-up people: there are fewer male names of a vowel and a consonant than given names here."""
+    names = ["Al", "Ed", "Aj", "Oj", "Eb", "Ab", "Ik", "Um"]
+    rows = spark.createDataFrame([(i, f"Mr {name} Miller came") for i, name in enumerate(names)], SCHEMA)
+    made = [r.text.split()[1] for r in replace_personal_data(rows, "secret").collect()]
+    assert len(set(made)) == len(names) and not set(made) & set(names) and all(m.istitle() for m in made)
+
+
+def test_surrogates_get_room_to_differ():
+    """Made-up values, each drawn often: the draws don't run out."""
+    for kind, value in (("male", "al"), ("family", "ng"), ("email", "_@_.io"), ("ip", "1.1.1.1"), ("phone", "12345")):
+        assert len({written_like(surrogate(b"k", kind, value, i), value, kind) for i in range(80)}) > 50
+
+
 def test_very_long_runs_are_found_whole():
     assert [(a, b) for a, b, _ in find("7" * 40_000)] == [(0, 40_000)]
