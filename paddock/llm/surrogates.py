@@ -1,7 +1,8 @@
 """Replaces personal data in texts by made-up values of the same kind.
 
 E-mail addresses, IP addresses, phone, card and social security numbers, long hexadecimal keys and
-names after a form of address are found by their patterns. Each value gets a surrogate derived from
+names after a form of address are found by their patterns. Where a document names such a person again
+without the form of address, that is found too. Each value gets a surrogate derived from
 it with a secret key: digits become digits and letters become letters of the same script and case,
 so the format and length stay. Surrogates of given names end as names of that gender often do.
 
@@ -43,8 +44,11 @@ _ADDRESS = {
     "male": "Mr Mister Sir Herr Herrn Monsieur Señor Sr Don",
 }
 _GENDER = {word: gender for gender, words in _ADDRESS.items() for word in words.split()}
+#: Forms of address that are written with a full stop. After the others, a full stop ends the sentence.
+_SHORT = frozenset("Mrs Ms Mr Mme Mlle Sra Srta Sr".split())
 _INITIALS = "".join(sorted({word[0] for word in _GENDER}))
 _NAME = re.compile(rf"([{_INITIALS}][a-zñ]{{1,11}})\.? ((?:[^\W\d_a-zß-ÿ][^\W\d_]+(?:-[^\W\d_]+)?)(?: [^\W\d_a-zß-ÿ][^\W\d_]+){{0,2}})")
+_WORD = re.compile(r"\b[^\W\d_]+(?:-[^\W\d_]+)*\b")
 #: After so many draws a surrogate no longer has to end or count like its value; after as many again it gets longer.
 TRIES = 4
 #: Vowels and consonants by script; a letter becomes another of its own row.
@@ -72,16 +76,32 @@ def _marked(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def _mentions(text: str, names: dict[str, str]) -> Iterator[tuple[int, int, str]]:
+    """Capitalised words that are one of ``names`` (lower case, with their kinds), whole or as a part of a hyphenated word."""
+    for m in _WORD.finditer(text):
+        at = m.start()
+        for word in [m[0]] if m[0].lower() in names else m[0].split("-"):
+            if not word[0].islower() and word.lower() in names:
+                yield at, at + len(word), names[word.lower()]
+            at += len(word) + 1
+
+
 def find(text: str) -> Iterator[tuple[int, int, str]]:
     """Start, end and kind of each value in the text, in order and without overlaps."""
     found = [(*m.span(), m.lastgroup or "") for start, end in _marked(text) for m in _VALUE.finditer(text, start, end)]
+    names: dict[str, str] = {}
     for m in _NAME.finditer(text):
         if m[1] not in _GENDER or text[m.start() - 1 : m.start()].isalnum():
             continue
         at, words = m.start(2), m[2].split(" ")
         for i, word in enumerate(words):
-            found.append((at, at + len(word), _GENDER[m[1]] if i == 0 and len(words) > 1 else "family"))
+            kind = _GENDER[m[1]] if i == 0 and len(words) > 1 else "family"
+            found.append((at, at + len(word), kind))
             at += len(word) + 1
+            if m[1] in _SHORT or text[m.end(1)] != ".":
+                names.setdefault(word.lower(), kind)
+    if names:
+        found += _mentions(text, names)
     end = 0
     for start, stop, kind in sorted(found, key=lambda f: (f[0], -f[1])):
         if start >= end:

@@ -166,5 +166,15 @@ def test_surrogates_get_room_to_differ():
         assert len({written_like(surrogate(b"k", kind, value, i), value, kind) for i in range(80)}) > 50
 
 
+def test_names_are_replaced_wherever_the_document_repeats_them(spark):
+    """A made-up person."""
+    text = "Mr Miller called. Later Miller wrote, and MILLER's miller ground Smith-Miller flour. Yes Sir. The end. The rest."
+    done = replace_personal_data(spark.createDataFrame([(1, text), (2, "Miller alone")], SCHEMA), "secret").orderBy("doc_id").collect()
+    name = done[0].text.split()[1]
+    first, rest = done[0].text.split("Yes Sir. ")
+    assert name != "Miller" and first == f"Mr {name} called. Later {name} wrote, and {name.upper()}'s miller ground Smith-{name} flour. "
+    assert rest.endswith("The rest.") and done[0]._replaced == 5 and done[1].text == "Miller alone"
+
+
 def test_very_long_runs_are_found_whole():
     assert [(a, b) for a, b, _ in find("7" * 40_000)] == [(0, 40_000)]
