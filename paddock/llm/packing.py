@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ from paddock.llm.hashing import blocks
 from paddock.llm.word_bpe import read_tokenizer, word_table
 
 GROUP = 20_000
+#: So many sequences are searched before the search starts again at the emptiest, or goes on if they allowed no exchange.
+RUN = 200
 _PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -121,19 +124,24 @@ def improve(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[l
         return True
 
     fewest = -(-int(size.sum()) // capacity)
-    improved = True
-    while improved and (fill[open_bins] > 0).sum() > fewest:
+    order, at = open_bins[np.argsort(fill[open_bins], kind="stable")], 0
+    while at < len(order) and (fill[open_bins] > 0).sum() > fewest:
         improved = False
-        for source in open_bins[np.argsort(fill[open_bins], kind="stable")][:200]:
+        for source in order[at : at + RUN]:
             own = np.flatnonzero(home == source)
             for item in own[np.argsort(-size[own])]:
                 if home[item] == source:
                     improved |= exchange([int(item)], source)
-            own = np.flatnonzero(home == source)[:8]
-            pairs = [(int(a), int(b)) for i, a in enumerate(own) for b in own[i + 1 :]]
-            for pair in pairs:
-                if home[pair[0]] == source == home[pair[1]]:
-                    improved |= exchange([*pair], source)
+            own = np.flatnonzero(home == source)
+            own = own[np.argsort(-size[own], kind="stable")]
+            # Pieces of one length are alike, so two of each give all pairs.
+            alike = np.concatenate([[False, False], size[own[2:]] == size[own[:-2]]])[: len(own)]
+            for a, b in combinations(own[~alike].tolist(), 2):
+                if home[a] == source == home[b]:
+                    improved |= exchange([a, b], source)
+        at += RUN
+        if improved:
+            order, at = open_bins[np.argsort(fill[open_bins], kind="stable")], 0
     opened = set(open_bins.tolist())
     kept = [b for i, b in enumerate(bins) if i not in opened]
     order = np.argsort(home, kind="stable")

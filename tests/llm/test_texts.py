@@ -15,7 +15,7 @@ from paddock.llm.hashing import word_hashes
 from paddock.llm.html_blocks import read_blocks
 from paddock.llm.language import codewords, fit_language, language
 from paddock.llm.main_text import fit_main_text, main_text
-from paddock.llm.packing import cut_pieces, pack
+from paddock.llm.packing import cut_pieces, improve, pack
 from paddock.llm.surrogates import find, redrawn, replace_personal_data, surrogate, written_like
 from paddock.llm.toxicity import fit_toxicity, toxicity
 from paddock.llm.word_bpe import encode
@@ -120,6 +120,12 @@ def test_packing_is_whole_gapless_and_tight(spark, tokenizer_path):
     assert pack(cut_pieces(documents.limit(0), tokenizer_path)).count() == 0
 
 
+def test_packing_searches_past_sequences_that_allow_no_exchange():
+    lengths = np.array([1025] * 250 + [1100, 300, 1748])
+    packed = improve([*([i] for i in range(250)), [250, 251], [252]], lengths, 2048)
+    assert [251, 252] in [sorted(b) for b in packed] and sorted(i for b in packed for i in b) == list(range(253))
+
+
 #: Made up for this test; none of these values belongs to anyone.
 PRIVATE = (
     'Mrs Anna Miller and Mr Miller wrote to ann.m7@mail.example.com from 97.51.17.173, call +1 (017) 555-7713 or +1 017 555 7713, '
