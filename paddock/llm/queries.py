@@ -1,8 +1,8 @@
 """Ready-made jobs over a folder of Parquet tables, each of the form ``f(spark, tables_dir)``.
 
-They apply the operators of this package, with their default settings, to whole tables. For
-models that are trained here, the rows whose ``crc32(doc_id) mod 5`` is 0 are held out, so that the
-result can be used to measure them.
+They apply the operators of this package, with their default settings, to whole tables. Models that
+are trained here leave out a share of the documents, chosen by ``crc32(doc_id)`` (``held_out``), so that
+the result can be used to measure them.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from paddock.llm.language import fit_language, language
 from paddock.llm.main_text import fit_main_text, main_text
 from paddock.llm.near_duplicates import duplicate_classes
 from paddock.llm.packing import cut_pieces, pack
+from paddock.llm.quality import fit_quality, quality, text_statistics
 from paddock.llm.sharding import number_rows, shard
 from paddock.llm.surrogates import replace_personal_data
 from paddock.llm.toxicity import fit_toxicity, toxicity
@@ -27,9 +28,9 @@ from paddock.llm.word_bpe import encode
 from paddock.session import checkpoint_root
 
 
-def held_out() -> Column:
-    """Whether a document is kept from training."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+def held_out(parts: int = 5, part: int = 0) -> Column:
+    """Whether a document is kept from training: it falls into one part of several equal ones."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,6 +73,22 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is to be of high quality, from 0 to 1.
+
+    Each text is read once: its few statistics are stored, and both training and scoring use them.
+    Where labels of one document disagree, the smaller counts.
+    """
+    documents = _table(spark, tables_dir, "documents")
+    kept_out = held_out(parts=3, part=1)
+    described = documents.select("doc_id", text_statistics("text").alias("statistics")).checkpoint()
+    labels = _table(spark, tables_dir, "labels").where(~kept_out & F.col("quality").isNotNull())
+    labels = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    score = quality(fit_quality(described.join(labels, "doc_id")))
+    scored = described.select("doc_id", kept_out.alias("held_out"), score("statistics").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def tokenizer_path() -> str:
     """The tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
