@@ -16,6 +16,9 @@ Everything is built from Spark expressions: ``try_parse_json`` finds malformed t
 trailing values and repeated keys,
 ``from_json`` with a corrupt-record column finds type mismatches, and the unknown-key walk
 casts the parsed variant to maps level by level while the plan is built from the schema.
+
+Nearly all documents fit, and one look at the type of the whole document (``schema_of_variant``)
+proves it. Only the others are walked field by field.
 """
 
 from __future__ import annotations
@@ -75,30 +78,36 @@ def _replace_type(dt: T.DataType, path: tuple[str, ...], new: T.DataType) -> T.D
     return T.StructType(fields)
 
 
-def _unknown_paths(obj: Column, st: T.StructType, prefix: str) -> Column:
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def _unknown_paths(obj: Column, st: T.StructType, prefix: str, new_keys: bool) -> Column:
     """Outermost unknown keys of ``obj`` (a variant object cast to a map; type ``st``) as paths.
 
     Arrays of objects are cast straight to arrays of maps, so each element is copied once.
     """
     expected = F.array(*[F.lit(f.name) for f in st.fields])
-    own = F.transform(F.array_except(F.coalesce(F.map_keys(obj), F.array().cast("array<string>")), expected),
-                      lambda k: F.concat(F.lit(prefix), k))
+    keys = F.array_except(F.coalesce(F.map_keys(obj), F.array().cast("array<string>")), expected)
+    if new_keys:
+        spelt_alike = [f.name.translate(str.maketrans(_UPPER, _LOWER)) for f in st.fields]
+        keys = F.filter(keys, lambda k: F.translate(k, _UPPER, _LOWER).isin(spelt_alike))
+    own = F.transform(keys, lambda k: F.concat(F.lit(prefix), k))
     parts = [own]
     for f in st.fields:
         dt = f.dataType
         if isinstance(dt, T.StructType):
             child = obj.getItem(f.name).try_cast("map<string,variant>")
-            parts.append(_unknown_paths(child, dt, f"{prefix}{f.name}."))
+            parts.append(_unknown_paths(child, dt, f"{prefix}{f.name}.", new_keys))
         elif isinstance(dt, T.ArrayType) and isinstance(dt.elementType, T.StructType):
             items = obj.getItem(f.name).try_cast("array<map<string,variant>>")
-            nested = F.flatten(F.transform(items, _element_walker(dt.elementType, f"{prefix}{f.name}[].")))
+            nested = F.flatten(F.transform(items, _element_walker(dt.elementType, f"{prefix}{f.name}[].", new_keys)))
             parts.append(F.coalesce(nested, F.array().cast("array<string>")))
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
-def _element_walker(st: T.StructType, prefix: str):
+def _element_walker(st: T.StructType, prefix: str, new_keys: bool):
     def walk(e: Column) -> Column:
-        return _unknown_paths(e, st, prefix)
+        return _unknown_paths(e, st, prefix, new_keys)
     return walk
 
 
@@ -125,10 +134,31 @@ def _type_checker(st: T.StructType):
     return check
 
 
+_NUMBER = r"BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\)"
+
+
+def _plain_type(dt: T.DataType) -> str:
+    """A pattern of the ``schema_of_variant`` texts of values that fit ``dt`` beyond doubt.
+
+    Those texts list the keys of an object in code-point order and quote unusual ones.
+    """
+    if isinstance(dt, T.StructType):
+        fields = sorted(dt.fields, key=lambda f: f.name)
+        return "(?:VOID|OBJECT<" + "".join(f"(?:{f.name}: {_plain_type(f.dataType)}(?:, |(?=>)))?" for f in fields) + ">)"
+    if isinstance(dt, T.ArrayType):
+        return f"(?:VOID|ARRAY<{_plain_type(dt.elementType)}>)"
+    if isinstance(dt, T.LongType):
+        return "(?:VOID|BIGINT)"
+    return f"(?:VOID|{_NUMBER}{'|STRING' if isinstance(dt, T.StringType) else ''})"
+
+
 def parse_with_rescue(df: DataFrame, text_col: str = "value", schema: T.StructType | None = None,
-                      doc_col: str = "doc") -> DataFrame:
+                      doc_col: str = "doc", new_keys: bool = False) -> DataFrame:
     """Parse ``text_col`` against ``schema``; add ``doc`` (NULL unless the document fits),
-    ``reason`` and ``fields`` (sorted distinct unknown-key paths, empty for other reasons)."""
+    ``reason`` and ``fields`` (sorted distinct unknown-key paths, empty for other reasons).
+
+    With ``new_keys`` unknown keys are ignored, except for those that differ from a key of the schema
+    only in the case of ASCII letters: they look like a misspelt field, whose value would be lost."""
     schema = schema or race_document_schema()
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
     text = F.col(text_col)
@@ -139,19 +169,21 @@ def parse_with_rescue(df: DataFrame, text_col: str = "value", schema: T.StructTy
     parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     out = df.withColumn("__v", variant).withColumn("__j", parsed)
     malformed = F.col("__v").isNull()
-    mismatch = (
-        F.col("__j").isNull() | F.col(f"__j.{_CORRUPT}").isNotNull()
-        | _wrong_type(F.col("__v").try_cast("map<string,variant>"), schema)
-    )
-    unknown = F.array_sort(F.array_distinct(_unknown_paths(F.col("__v").try_cast("map<string,variant>"), schema, "")))
+    unparsed = F.col("__j").isNull() | F.col(f"__j.{_CORRUPT}").isNotNull()
+    # Decided here for nearly every document; the steps below walk only those that are still open.
+    plain = ~unparsed & F.schema_of_variant("__v").rlike(f"^{_plain_type(schema)}$")
+    out = out.withColumn("__open", ~malformed & ~F.coalesce(plain, F.lit(False)))
+    objects = F.col("__v").try_cast("map<string,variant>")
+    out = out.withColumn("__mismatch", F.when(F.col("__open"), unparsed | _wrong_type(objects, schema)).otherwise(False))
+    unknown = F.array_sort(F.array_distinct(_unknown_paths(objects, schema, "", new_keys)))
     empty = F.array().cast("array<string>")
     out = out.withColumn(
-        "fields", F.when(malformed | mismatch, empty).otherwise(unknown)
+        "fields", F.when(F.col("__open") & ~F.col("__mismatch"), unknown).otherwise(empty)
     ).withColumn(
         "reason",
         F.when(malformed, F.lit(REASON_MALFORMED))
-        .when(mismatch, F.lit(REASON_TYPE_MISMATCH))
+        .when(F.col("__mismatch"), F.lit(REASON_TYPE_MISMATCH))
         .when(F.size("fields") > 0, F.lit(REASON_UNKNOWN_FIELD)),
     )
     out = out.withColumn(doc_col, F.when(F.col("reason").isNull(), F.col("__j").dropFields(_CORRUPT)))
-    return out.drop("__v", "__j")
+    return out.drop("__v", "__j", "__open", "__mismatch")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET = "bucket"
+WHOLE = "whole"  # the only partition of a table that is always replaced whole
 
 
 def bucket_of(cols: Sequence[str], n: int) -> Column:
@@ -38,3 +39,13 @@ def write_buckets(df: DataFrame, path: str, sort_by: Sequence[str], touched_only
         .partitionBy(BUCKET)
     )
     writer.parquet(path)
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace a table by ``df``. Its old rows stay until the new ones are written in full."""
+    (
+        df.withColumn(WHOLE, F.lit(0)).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(WHOLE)
+        .parquet(path)
+    )

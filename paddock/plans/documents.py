@@ -36,8 +36,8 @@ def _len_or_null(c: Column) -> Column:
 
 
 def raw_documents(listing: DataFrame, schema: T.StructType | None = None,
-                  loaded_at: _dt.datetime | str | None = None) -> DataFrame:
-    """Parse every landed document; one row per listing row.
+                  loaded_at: _dt.datetime | str | None = None, new_keys: bool = False) -> DataFrame:
+    """Parse every landed document; one row per listing row. ``new_keys`` as in ``parse_with_rescue``.
 
     The load time is the listing's own ``load_date_time`` column when it has one (a replay
     that stamps each row with the run that read it), else ``loaded_at`` for the whole run.
@@ -45,7 +45,7 @@ def raw_documents(listing: DataFrame, schema: T.StructType | None = None,
     Columns: source_path, source_file_name, source_file_load_date, load_date_time, reason,
     fields, payload, doc (the parsed struct, NULL unless the document fits).
     """
-    parsed = parse_with_rescue(listing, "value", schema or race_document_schema())
+    parsed = parse_with_rescue(listing, "value", schema or race_document_schema(), new_keys=new_keys)
     stamp = F.col("load_date_time") if "load_date_time" in listing.columns else load_stamp(loaded_at)
     return parsed.select(
         "source_path",

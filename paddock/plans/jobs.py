@@ -32,6 +32,7 @@ from paddock.streaming import incremental
 from paddock.streaming import ingest as streams
 
 CURATED_TABLES = ["dim_drivers", "dim_teams", "dim_circuits", "fact_race_results"]
+REJECTS = "rejected_rows"
 SUMMARY_TABLES = ["driver_performance_summary", "team_performance_summary", "circuit_summary"]
 DEFAULT_BUCKETS = 64
 
@@ -60,7 +61,7 @@ def table_path(table_root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, table_root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(table_root, name))
+    return spark.read.parquet(table_path(table_root, name)).drop(layout.WHOLE)
 
 
 def table_counts(spark: SparkSession, table_root: str, names: list[str]) -> DataFrame:
@@ -88,24 +89,6 @@ def ingest(spark: SparkSession, landing_root: str, table_root: str, checkpoint_r
     return table_counts(spark, table_root, streams.RAW_TABLES)
 
 
-def curated_frames(spark: SparkSession, table_root: str) -> dict[str, DataFrame]:
-    """Dimensions and fact computed from the stored observation tables (every race a version).
-
-    Team history reads the team of every result from the stored valid documents, which keep the
-    file time, path and array position that break ties between tuples of one race date.
-    """
-    drivers = read_table(spark, table_root, "race_drivers")
-    teams = flatten.team_observations(read_table(spark, table_root, "race_results_valid"))
-    circuits = read_table(spark, table_root, "race_circuits")
-    results = read_table(spark, table_root, "race_results_unnested")
-    return {
-        "dim_drivers": model.dim_drivers(drivers),
-        "dim_teams": model.dim_teams(teams),
-        "dim_circuits": model.dim_circuits(circuits),
-        "fact_race_results": latest_results(_stamped(results)),
-    }
-
-
 # Layout of each curated table: bucket keys and the sort within files.
 CURATED_LAYOUT = {
     "dim_drivers": (["driver_id"], ["driver_id", "__START_AT"]),
@@ -115,21 +98,6 @@ CURATED_LAYOUT = {
 }
 
 
-def write_curated(df: DataFrame, path: str, name: str, n_buckets: int) -> None:
-    keys, sort_by = CURATED_LAYOUT[name]
-    layout.write_buckets(layout.with_bucket(df, keys, n_buckets), path, sort_by)
-
-
-def curate(spark: SparkSession, table_root: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Rebuild the dimensions and the fact from the observation tables.
-
-    Rows with a NULL key or sequence are left out (``model.scd_rejects`` counts them).
-    """
-    for name, df in curated_frames(spark, table_root).items():
-        write_curated(df, table_path(table_root, name), name, n_buckets)
-    return table_counts(spark, table_root, CURATED_TABLES)
-
-
 def summary_frames(spark: SparkSession, table_root: str,
                    refreshed_at: _dt.datetime | str | None = None) -> dict[str, DataFrame]:
     fact = read_table(spark, table_root, "fact_race_results")
@@ -144,10 +112,13 @@ def summary_frames(spark: SparkSession, table_root: str,
 
 
 def summarize(spark: SparkSession, table_root: str, refreshed_at: _dt.datetime | str | None = None) -> DataFrame:
-    """Overwrite the three stored summaries; all rows of one refresh carry one stamp."""
+    """Overwrite the three stored summaries; all rows of one refresh carry one stamp.
+
+    A summary keeps its old rows until its new ones are complete.
+    """
     stamp = refreshed_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     for name, df in summary_frames(spark, table_root, stamp).items():
-        df.write.mode("overwrite").parquet(table_path(table_root, name))
+        layout.replace_table(df, table_path(table_root, name))
     return table_counts(spark, table_root, SUMMARY_TABLES)
 
 
@@ -273,17 +244,26 @@ def observation_stream(spark: SparkSession, table_root: str, name: str) -> DataF
     return spark.readStream.schema(schema).parquet(table_path(table_root, name))
 
 
-def table_applier(spark: SparkSession, table_root: str, name: str, n_buckets: int = DEFAULT_BUCKETS):
-    """Append a batch of observations to a table's store and rebuild the touched buckets from it."""
-    _, keys, build, observe = INCREMENTAL_TABLES[name]
-    store = observation_store(table_root, name)
+def _bucketed(name: str, n_buckets: int) -> Callable[[DataFrame], DataFrame]:
+    """Builds a curated table, with the bucket of every row, from observations."""
+    _, keys, build, _ = INCREMENTAL_TABLES[name]
+    return lambda observations: layout.with_bucket(build(observations.drop(layout.BUCKET)), keys, n_buckets)
+
+
+def table_applier(spark: SparkSession, table_root: str, name: str, n_buckets: int = DEFAULT_BUCKETS,
+                  store_only: bool = False) -> Callable[[DataFrame, int], None]:
+    """Append a batch of observations to a table's store and rebuild the touched buckets from it.
 
-    def bucketed(obs: DataFrame) -> DataFrame:
-        return layout.with_bucket(build(obs.drop(layout.BUCKET)), keys, n_buckets)
+    With ``store_only`` the table itself is left for the caller to rebuild.
+    """
+    _, keys, _, observe = INCREMENTAL_TABLES[name]
+    store = observation_store(table_root, name)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = incremental.append_observations(observe(batch), batch_id, store, keys, n_buckets)
-        incremental.recompute_history(spark, rows, store, table_path(table_root, name), bucketed, CURATED_LAYOUT[name][1])
+        if not store_only:
+            incremental.recompute_history(spark, rows, store, table_path(table_root, name), _bucketed(name, n_buckets),
+                                          CURATED_LAYOUT[name][1])
     return apply
 
 
@@ -295,6 +275,41 @@ def apply_observations(spark: SparkSession, table_root: str, frames: dict[str, D
             table_applier(spark, table_root, name, n_buckets)(frames[source], batch_id)
 
 
+def store_rejects(spark: SparkSession, table_root: str, checkpoint_root: str) -> None:
+    """Append the observation rows that no dimension or fact can take to the table ``rejected_rows``.
+
+    One stream over the four observation tables, so every rejected row is stored once, however
+    often the job runs.
+    """
+    rejects = model.rejected_rows({name: observation_stream(spark, table_root, name) for name in model.REJECTABLE})
+    streams.await_all([streams.start_sink(rejects, table_root, checkpoint_root, REJECTS)])
+
+
+def _curate(spark: SparkSession, table_root: str, checkpoint_root: str, n_buckets: int, rebuild: bool) -> DataFrame:
+    streams.await_all([
+        incremental.start_stream(observation_stream(spark, table_root, source), os.path.join(checkpoint_root, f"curate_{name}"),
+                                 table_applier(spark, table_root, name, n_buckets, store_only=rebuild))
+        for name, (source, _, _, _) in INCREMENTAL_TABLES.items()
+    ])
+    if rebuild:
+        for name, (_, sort_by) in CURATED_LAYOUT.items():
+            store = observation_store(table_root, name)
+            if has_data(spark, store):
+                rows = _bucketed(name, n_buckets)(spark.read.parquet(store).drop(incremental.BATCH_ID))
+                layout.write_buckets(rows, table_path(table_root, name), sort_by, touched_only=True)
+    store_rejects(spark, table_root, checkpoint_root)
+    return table_counts(spark, table_root, CURATED_TABLES)
+
+
+def curate(spark: SparkSession, table_root: str, checkpoint_root: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Rebuild the dimensions and the fact from all observation rows.
+
+    Rows with a NULL key or sequence go to ``rejected_rows``. Later calls of ``curate_incremental``
+    carry on from the tables written here.
+    """
+    return _curate(spark, table_root, checkpoint_root, n_buckets, rebuild=True)
+
+
 def curate_incremental(spark: SparkSession, table_root: str, checkpoint_root: str,
                        n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Apply the observation rows that arrived since the last run to the stored fact and dimensions.
@@ -303,12 +318,7 @@ def curate_incremental(spark: SparkSession, table_root: str, checkpoint_root: st
     columns (path and array position) so that ties between a stored row and a new one are
     broken exactly as in one batch.
     """
-    streams.await_all([
-        incremental.start_stream(observation_stream(spark, table_root, source), os.path.join(checkpoint_root, f"curate_{name}"),
-                                 table_applier(spark, table_root, name, n_buckets))
-        for name, (source, _, _, _) in INCREMENTAL_TABLES.items()
-    ])
-    return table_counts(spark, table_root, CURATED_TABLES)
+    return _curate(spark, table_root, checkpoint_root, n_buckets, rebuild=False)
 
 
 def flattened_schemas(valid_wide: DataFrame) -> list[tuple[str, int, str, str]]:

@@ -11,11 +11,13 @@ history that opens a version only on a change.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators import scd
+from paddock.operators.schema import declared
 
 DRIVER_ATTRS = ["name", "surname", "short_name", "nationality", "birthday", "number"]
 TEAM_ATTRS = ["name", "nationality", "first_appearance", "constructors_championships", "drivers_championships"]
@@ -84,19 +86,38 @@ def fact_race_results(race_results: DataFrame) -> DataFrame:
     )
 
 
-def scd_rejects(race_drivers: DataFrame, race_teams: DataFrame, race_circuits: DataFrame,
-                race_results: DataFrame) -> DataFrame:
-    """Counts of observation rows kept out of the targets, by table and reason."""
-    parts = [
-        scd.rejects(race_drivers, ["driver_id"], "race_date").select(F.lit("race_drivers").alias("source_table"), "reason"),
-        scd.rejects(race_teams, ["team_id"], "race_date").select(F.lit("race_teams").alias("source_table"), "reason"),
-        scd.rejects(race_circuits, ["circuit_id"], "race_date").select(F.lit("race_circuits").alias("source_table"), "reason"),
-        scd.rejects(race_results, ["race_id", "driver_id"], None).select(F.lit("race_results").alias("source_table"), "reason"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("source_table", "reason").agg(F.count(F.lit(1)).alias("rows"))
+# Keys and sequence of the target that each observation table feeds. The fact goes by load time, which is never null.
+REJECTABLE = {
+    "race_drivers": (["driver_id"], "race_date"),
+    "race_teams": (["team_id"], "race_date"),
+    "race_circuits": (["circuit_id"], "race_date"),
+    "race_results_unnested": (["race_id", "driver_id"], None),
+}
+REJECTED_DDL = (
+    "source_path string, result_index int, race_id string, driver_id string, team_id string, circuit_id string, "
+    "name string, race_date date"
+)
+
+
+def rejected_rows(observations: dict[str, DataFrame]) -> DataFrame:
+    """The observation rows that a null key or sequence keeps out of their target, with reason and origin.
+
+    ``observations`` holds the tables named in ``REJECTABLE``; columns that a table lacks are null.
+    """
+    parts = []
+    for table, (keys, sequence) in REJECTABLE.items():
+        rows = scd.rejects(observations[table], keys, sequence)
+        kept = [
+            (F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in declared(REJECTED_DDL).fields
+        ]
+        parts.append(rows.select(F.lit(table.removesuffix("_unnested")).alias("source_table"), "reason", *kept))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def scd_rejects(rejected: DataFrame) -> DataFrame:
+    """Counts of ``rejected_rows`` by table and reason."""
+    return rejected.groupBy("source_table", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def current_dimensions(drivers: DataFrame, teams: DataFrame, circuits: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import layout, scd
-from paddock.plans import analysis, documents, flatten, jobs, model, summaries
+from paddock.plans import analysis, documents, flatten, history, jobs, model, summaries
 from paddock.plans.race_run import RaceRun
 from paddock.functions.rescue import race_document_schema
 from paddock.sources import landing
@@ -37,7 +37,8 @@ def file_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_race(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return documents.raw_race_view(race_run(spark, tables_dir).raw)
+    listing = landing.landed_from_writes(table(spark, tables_dir, "race_files"))
+    return documents.raw_race_view(documents.raw_documents(listing))
 
 
 def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,9 +99,19 @@ def late_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.late_observations(race_run(spark, tables_dir).drivers)
 
 
-def scd_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every observation row that the dimensions and the fact leave out, with its reason and origin."""
     run = race_run(spark, tables_dir)
-    return model.scd_rejects(run.drivers, run.teams, run.circuits, run.results)
+    return model.rejected_rows({"race_drivers": run.drivers, "race_teams": run.teams, "race_circuits": run.circuits,
+                                "race_results_unnested": run.results})
+
+
+def scd_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.scd_rejects(rejected_rows(spark, tables_dir))
+
+
+def result_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.result_history(race_run(spark, tables_dir).valid_wide)
 
 
 # --- dimensions and fact ------------------------------------------------------------------

@@ -3,14 +3,11 @@
 Each observation table is read as a stream; ``foreachBatch`` applies a micro-batch to the stored
 target and rewrites only the key buckets it touched (dynamic partition overwrite):
 
-* **From stored observations** (``append_observations``, ``recompute_history``): each batch is
-  appended to a bucketed observation store (partition ``bucket``/``batch_id``, overwritten on
-  replay), and every touched bucket of the target is computed anew from the store. A late
-  observation can so split a version that was compacted before it arrived, and a bucket lost by
-  a stop in the middle of a write comes back when the batch is replayed.
-* **Into the target** (``merge_latest``): the new content of a touched bucket is the latest row
-  per key over the bucket's stored rows plus the batch. It needs no store, but the target is its
-  own source, so keep a copy of it elsewhere.
+``append_observations`` appends a batch to a bucketed observation store (partition
+``bucket``/``batch_id``, overwritten on replay), and ``recompute_history`` computes every touched bucket
+of the target anew from the store. A late observation can so split a version that was compacted
+before it arrived, and a bucket lost by a stop in the middle of a write comes back when the batch is
+replayed.
 
 Keys outside the touched buckets are never read.
 
@@ -26,7 +23,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import layout, scd
+from paddock.operators import layout
 from paddock.session import has_data
 
 BATCH_ID = "batch_id"
@@ -38,17 +35,6 @@ def _in_touched(table: DataFrame, batch: DataFrame) -> DataFrame:
     return table.where(F.col(layout.BUCKET).isin(touched))
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, target_path: str, keys: Sequence[str], sequence_by: str,
-                 tiebreak: Sequence[str], n_buckets: int, sort_by: Sequence[str]) -> None:
-    """Apply one batch to a bucketed latest-state table."""
-    rows = layout.with_bucket(batch.where(scd._not_null([*keys, sequence_by])), keys, n_buckets)
-    if has_data(spark, target_path):
-        stored = _in_touched(spark.read.parquet(target_path), rows)
-        rows = rows.unionByName(stored.select(*rows.columns))
-    merged = scd.scd1(rows, keys, sequence_by, tiebreak, columns=rows.columns).checkpoint()
-    layout.write_buckets(merged, target_path, sort_by, touched_only=True)
-
-
 def append_observations(batch: DataFrame, batch_id: int, store_path: str, keys: Sequence[str],
                         n_buckets: int) -> DataFrame:
     """Append a batch to a bucketed observation store; a replayed batch id replaces itself."""

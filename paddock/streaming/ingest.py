@@ -156,7 +156,8 @@ def raw_stream_from_write_log(spark: SparkSession, reads_dir: str, max_files_per
     return documents.raw_race_table(documents.raw_documents(listing, schema))
 
 
-def _start_sink(df: DataFrame, table_root: str, checkpoint_root: str, name: str):
+def start_sink(df: DataFrame, table_root: str, checkpoint_root: str, name: str):
+    """Start appending what is new in a stream to the table ``name``."""
     return (
         df.writeStream.format("parquet")
         .option("path", os.path.join(table_root, name))
@@ -193,18 +194,18 @@ def fan_out(spark: SparkSession, raw_stream: DataFrame, table_root: str, checkpo
     """
     wanted = set(only or RAW_TABLES)
     raw_schema = raw_stream.schema
-    await_all([_start_sink(raw_stream, table_root, checkpoint_root, "raw_race")])
+    await_all([start_sink(raw_stream, table_root, checkpoint_root, "raw_race")])
 
     raw = _read_stream(spark, table_root, "raw_race", raw_schema)
     downstream = wanted & set(FLATTENED_DDL)
     layer = []
     if "race_raw_quarantined" in wanted:
-        layer.append(_start_sink(documents.quarantine_from_table(raw, loaded_at), table_root, checkpoint_root,
+        layer.append(start_sink(documents.quarantine_from_table(raw, loaded_at), table_root, checkpoint_root,
                                  "race_raw_quarantined"))
     valid = documents.valid_races_from_table(raw)
     valid_schema = valid.schema
     if "race_results_valid" in wanted or downstream:
-        layer.append(_start_sink(valid, table_root, checkpoint_root, "race_results_valid"))
+        layer.append(start_sink(valid, table_root, checkpoint_root, "race_results_valid"))
     await_all(layer)
     if not downstream:
         return
@@ -218,5 +219,5 @@ def fan_out(spark: SparkSession, raw_stream: DataFrame, table_root: str, checkpo
             df = df.withWatermark("load_date_time", TEAM_WATERMARK_DELAY).dropDuplicates(
                 [*flatten.TEAM_TUPLE, "load_date_time"]
             )
-        layer.append(_start_sink(df, table_root, checkpoint_root, name))
+        layer.append(start_sink(df, table_root, checkpoint_root, name))
     await_all(layer)
