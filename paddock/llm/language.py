@@ -29,6 +29,7 @@ BUCKETS = 1 << 15
 SIZES = (3, 5)
 BLOCK = 1 << 18
 RESULT = "lang string, score double, ambiguous boolean"
+#: A letter, or one of a few number signs (², Ⅷ) that the pattern takes for one.
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -84,7 +85,7 @@ class LanguageModel:
         belief = np.exp(-self.losses(self.margins(texts)) * self.code.shape[1])
         belief /= belief.sum(axis=1, keepdims=True)
         ranked = np.sort(belief, axis=1)[:, ::-1]
-        known = np.array([_LETTER.search(t) is not None for t in texts], dtype=bool)
+        known = np.array([any(m[0].isalpha() for m in _LETTER.finditer(t)) for t in texts], dtype=bool)
         return pd.DataFrame({
             "lang": np.where(known, np.array(self.languages, dtype=object)[belief.argmax(axis=1)], UNKNOWN),
             "score": np.where(known, ranked[:, 0], 0.0),

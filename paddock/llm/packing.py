@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.hashing import blocks
-from paddock.llm.word_bpe import read_tokenizer, word_table
+from paddock.llm.word_bpe import BLOCK, read_tokenizer, word_table
 
 GROUP = 20_000
 #: So many sequences are searched before the search starts again at the emptiest, or goes on if they allowed no exchange.
@@ -44,7 +44,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, length: int = 2048, en
         for batch in batches:
             found: list[tuple[int, int, int, int, int]] = []
             texts, row = ["" if t is None else t for t in batch["text"].to_pylist()], 0
-            for _, part in blocks(texts):
+            for _, part in blocks(texts, BLOCK):
                 for ids in table.encode(part):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * length)):

@@ -8,6 +8,7 @@ the result can be used to measure them.
 from __future__ import annotations
 
 import os
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -149,8 +150,11 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def surrogate_secret() -> str:
-    """The environment variable SURROGATE_SECRET; keep it to get the same surrogates again."""
-    return os.environ.get("SURROGATE_SECRET", "surrogates")
+    """The environment variable SURROGATE_SECRET; keep it to get the same surrogates again.
+
+    Without it every run draws a secret of its own, so nobody can recompute the surrogates.
+    """
+    return os.environ.get("SURROGATE_SECRET") or secrets.token_hex()
 
 
 def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

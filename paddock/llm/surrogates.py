@@ -1,7 +1,7 @@
 """Replaces personal data in texts by made-up values of the same kind.
 
 E-mail addresses, IP addresses, phone, card and social security numbers, long hexadecimal keys and
-names after a form of address are found by their patterns. Where a document names such a person again
+names after a form of address are found by their patterns. Initials and particles of names stay. Where a document names such a person again
 without the form of address, that is found too. Each value gets a surrogate derived from
 it with a secret key: digits become digits and letters become letters of the same script and case,
 so the format and length stay. Surrogates of given names end as names of that gender often do.
@@ -38,17 +38,33 @@ _VALUE = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in _PATTERNS.items()
 #: What every value but a name holds.
 _MARK = re.compile(r"[\d@]")
 _SPACE = re.compile(r"\s")
-#: Forms of address in English, German, French and Spanish, by gender.
-_ADDRESS = {
-    "female": "Mrs Ms Miss Madam Frau Madame Mme Mademoiselle Mlle Señora Sra Señorita Srta Doña",
-    "male": "Mr Mister Sir Herr Herrn Monsieur Señor Sr Don",
+#: Forms of address in English, German, French and Spanish, by gender. Those in the first list can end in a full stop.
+_SHORT = {"female": "Mrs Ms Mme Mlle Sra Srta Dra", "male": "Mr Sr", "family": "Dr Prof"}
+_LONG = {
+    "female": "Miss Madam Frau Madame Mademoiselle Señora Señorita Doña",
+    "male": "Mister Sir Herr Herrn Monsieur Señor Don",
+    "family": "Doctor Professor Doktor Professeur",
 }
-_GENDER = {word: gender for gender, words in _ADDRESS.items() for word in words.split()}
-#: Forms of address that are written with a full stop. After the others, a full stop ends the sentence.
-_SHORT = frozenset("Mrs Ms Mr Mme Mlle Sra Srta Sr".split())
-_INITIALS = "".join(sorted({word[0] for word in _GENDER}))
-_NAME = re.compile(rf"([{_INITIALS}][a-zñ]{{1,11}})\.? ((?:[^\W\d_a-zß-ÿ][^\W\d_]+(?:-[^\W\d_]+)?)(?: [^\W\d_a-zß-ÿ][^\W\d_]+){{0,2}})")
-_WORD = re.compile(r"\b[^\W\d_]+(?:-[^\W\d_]+)*\b")
+#: These are also words of their own, so in lower case they address nobody.
+_WORDS = frozenset("miss madam sir don doctor professor".split())
+_GENDER = {word.lower(): gender for words in (_SHORT, _LONG) for gender, names in words.items() for word in names.split()}
+
+
+def _addresses(words: dict[str, str]) -> str:
+    found = {form for names in words.values() for word in names.split() for form in (word, word.upper(), word.lower())}
+    return "|".join(sorted(found - _WORDS, key=len, reverse=True))
+
+
+#: Words within a name that stay as they are.
+_PARTICLES = "van von der den de del della di da dos du la le las los zu zur af al el bin ibn ter ten y e"
+_CAPITAL = r"[^\W\d_a-zß-ÿ]"
+_PART = rf"{_CAPITAL}[^\W\d_]+(?:-[^\W\d_]+|['’]{_CAPITAL}[^\W\d_]+)*|{_CAPITAL}['’]{_CAPITAL}[^\W\d_]+"
+_GAP = r"(?:[^\S\n]+(?:\n[^\S\n]*)?|\n[^\S\n]*)"
+_TITLE = rf"(?:(?:{_addresses(_SHORT)})\b\.?|(?:{_addresses(_LONG)})\b)"
+_BETWEEN = rf"(?:(?:{_TITLE}|(?:{_PARTICLES.replace(' ', '|')})\b|{_CAPITAL}\.){_GAP})*"
+_NAME = re.compile(rf"(?<!\w)(?=[{''.join(sorted({w[0] for w in _GENDER} | {w[0].upper() for w in _GENDER}))}])({_TITLE}){_GAP}({_BETWEEN}(?:{_PART})(?:{_GAP}{_BETWEEN}(?:{_PART}))*)")
+_NAME_PART = re.compile(rf"{_TITLE}|{_CAPITAL}\.|({_PART})")
+_WORD = re.compile(r"\b[^\W\d_]+(?:-[^\W\d_]+|['’][^\W\d_a-zß-ÿ][^\W\d_]+)*\b")
 #: After so many draws a surrogate no longer has to end or count like its value; after as many again it gets longer.
 TRIES = 4
 #: Vowels and consonants by script; a letter becomes another of its own row.
@@ -91,15 +107,14 @@ def find(text: str) -> Iterator[tuple[int, int, str]]:
     found = [(*m.span(), m.lastgroup or "") for start, end in _marked(text) for m in _VALUE.finditer(text, start, end)]
     names: dict[str, str] = {}
     for m in _NAME.finditer(text):
-        if m[1] not in _GENDER or text[m.start() - 1 : m.start()].isalnum():
-            continue
-        at, words = m.start(2), m[2].split(" ")
-        for i, word in enumerate(words):
-            kind = _GENDER[m[1]] if i == 0 and len(words) > 1 else "family"
-            found.append((at, at + len(word), kind))
-            at += len(word) + 1
-            if m[1] in _SHORT or text[m.end(1)] != ".":
-                names.setdefault(word.lower(), kind)
+        parts = [p for p in _NAME_PART.finditer(text, *m.span(2)) if p[1]]
+        shouted = m[2].isupper()
+        for i, part in enumerate(parts):
+            kind = _GENDER[m[1].rstrip(".").lower()] if i == 0 and len(parts) > 1 else "family"
+            found.append((*part.span(), kind))
+            # What follows a line break or stands in a shouted sentence may be no name: it isn't looked for elsewhere.
+            if i == 0 or not (shouted or "\n" in text[parts[0].end() : part.start()]):
+                names.setdefault(part[0].lower(), kind)
     if names:
         found += _mentions(text, names)
     end = 0
@@ -189,23 +204,25 @@ def redrawn(documents: DataFrame, secret: bytes) -> DataFrame:
     def drawn(kinds: pd.Series, found: pd.Series, attempts: pd.Series) -> pd.Series:
         return pd.Series([surrogate(secret, *v) for v in zip(kinds, found, attempts, strict=True)], dtype=object)
 
+    # Names of all kinds are told apart from each other.
+    group = F.when(F.col("kind").isin("family", *_ENDINGS), "name").otherwise(F.col("kind")).alias("group")
     known = documents.where("text is not null").select(F.explode(values("text")).alias("found")).select("found.*").distinct().checkpoint()
-    real = known.select("kind", F.col("value").alias("made")).withColumn("real", F.lit(True))
+    real = known.select(group, F.col("value").alias("made"), F.lit(True).alias("real")).distinct()
     current = known.withColumn("attempt", F.lit(0))
     while True:
-        made = current.withColumn("made", drawn("kind", "value", "attempt")).checkpoint()
-        claims = made.groupBy("kind", "made").agg(F.min(F.struct("attempt", "value")).alias("first"), F.count("*").alias("claims"))
-        clashes = claims.join(real, ["kind", "made"], "left").where("claims > 1 or real").select("kind", "made", "first", "real").checkpoint()
+        made = current.select("*", group, drawn("kind", "value", "attempt").alias("made")).checkpoint()
+        claims = made.groupBy("group", "made").agg(F.min(F.struct("attempt", "value", "kind")).alias("first"), F.count("*").alias("claims"))
+        clashes = claims.join(real, ["group", "made"], "left").where("claims > 1 or real").select("group", "made", "first", "real").checkpoint()
         if clashes.isEmpty():
             return current.where("attempt > 0")
-        loses = F.col("first").isNotNull() & (F.coalesce("real", F.lit(False)) | (F.col("first.value") != F.col("value")))
-        current = made.join(clashes, ["kind", "made"], "left").select("kind", "value", (F.col("attempt") + F.coalesce(loses, F.lit(False)).cast("int")).alias("attempt"))
+        loses = F.col("first").isNotNull() & (F.coalesce("real", F.lit(False)) | (F.col("first.value") != F.col("value")) | (F.col("first.kind") != F.col("kind")))
+        current = made.join(clashes, ["group", "made"], "left").select("kind", "value", (F.col("attempt") + F.coalesce(loses, F.lit(False)).cast("int")).alias("attempt"))
 
 
 def replace_personal_data(documents: DataFrame, secret: str) -> DataFrame:
     """Replaces the values in column ``text`` and adds ``_replaced``, their number; other columns stay as they are.
 
-    A null text stays null, with 0 replaced.
+    A null text stays null, with 0 replaced. Input columns named ``_replaced``, ``_attempts`` or ``_made`` are lost.
     """
     key = hashlib.blake2b(secret.encode(), digest_size=32).digest()
     again = redrawn(documents, key)

@@ -1,16 +1,18 @@
 """BPE encoding and decoding through tables of distinct words.
 
-Texts are split into the words that the tokenizer's pattern finds. Each distinct word is encoded
-once and its ids and pieces are kept in a table; the ids of a text are then joined word by word, in
-order of position. Words repeat so often that most of them never reach the tokenizer.
+Texts are split at white space. Each distinct run of characters between is encoded once, by the words
+that the tokenizer's pattern finds in it, and its ids are kept in a table; the ids of a text are then
+joined run by run, in order of position. Runs repeat so often that most of them never reach the
+tokenizer.
 
 Each task builds its own table as it reads, which needs no shuffle. A table is emptied when it
-holds ``MAX_WORDS`` words, so its memory is bounded and no result depends on it.
+holds ``MAX_WORDS`` runs and words, so its memory is bounded and no result depends on it.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -22,7 +24,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from paddock.llm.hashing import blocks
 
-MAX_WORDS = 400_000
+MAX_WORDS = 500_000
+BLOCK = 1 << 19
 WORD_END = "</w>"
 #: Lower-case letters of the texts that are split here: ASCII and the accented letters of Latin-1.
 _LETTERS = "a-zß-öø-ÿ"
@@ -54,32 +57,42 @@ class WordTable:
 
     def _learn(self, words: list[str]) -> None:
         """Encodes words that the pattern found, a thousand at a time; their last pieces tell them apart."""
+        words.sort(key=str.isascii)
         groups = [words[i : i + 1000] for i in range(0, len(words), 1000)]
-        lines = [" ".join(g).encode().decode("latin-1").translate(_VISIBLE) for g in groups]
+        lines = [" ".join(g) for g in groups]
+        lines = [line if line.isascii() else line.encode().decode("latin-1").translate(_VISIBLE) for line in lines]
         for group, found in zip(groups, self.plain.encode_batch_fast(lines, add_special_tokens=False), strict=True):
             ids = np.array(found.ids, dtype="<u4")
             ends = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
             raw = ids.tobytes()
             self.ids.update(zip(group, [raw[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)], strict=True))
 
-    def _learn_unusual(self, words: list[str]) -> None:
-        """Encodes runs of characters between white space with the whole tokenizer."""
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.ids[word] = np.array(found.ids, dtype="<u4").tobytes()
+    def _learn_runs(self, runs: list[str]) -> None:
+        """Encodes lower-case runs of characters by their words; letters only are one word."""
+        mixed = {run: self.word.findall(run) for run in runs if not run.isalpha()}
+        words = {run for run in runs if run not in mixed}.union(*mixed.values())
+        self._learn([word for word in words if word not in self.ids])
+        ids_of = self.ids.__getitem__
+        self.ids.update([(run, b"".join(map(ids_of, words))) for run, words in mixed.items()])
+
+    def _learn_unusual(self, runs: list[str]) -> None:
+        """Encodes runs of characters with the whole tokenizer."""
+        for run, found in zip(runs, self.tokenizer.encode_batch_fast(runs, add_special_tokens=False), strict=True):
+            self.ids[run] = np.array(found.ids, dtype="<u4").tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         unusual = [_UNUSUAL.search(t) is not None for t in texts]
-        split = [_SPACES.split(t) if u else self.word.findall(t.lower()) for t, u in zip(texts, unusual, strict=True)]
-        for learn, kind in ((self._learn, False), (self._learn_unusual, True)):
-            distinct = set().union(*(words for words, u in zip(split, unusual, strict=True) if u == kind))
-            new = distinct - self.ids.keys()
-            if len(self.ids) + len(new) > MAX_WORDS and not kind:
-                self.ids.clear()
-                new = distinct
-            learn(list(new))
-        for words in split:
-            yield b"".join(map(self.ids.__getitem__, words))
+        split = [_SPACES.split(t) if u else t.lower().split() for t, u in zip(texts, unusual, strict=True)]
+        usual, other = (set().union(*(runs for runs, u in zip(split, unusual, strict=True) if u == kind)) for kind in (False, True))
+        new = [run for run in usual if run not in self.ids]
+        if len(self.ids) + len(new) + len(other) > MAX_WORDS:
+            self.ids.clear()
+            new = list(usual)
+        self._learn_runs(new)
+        self._learn_unusual([run for run in other if run not in self.ids])
+        for runs in split:
+            yield b"".join(map(self.ids.__getitem__, runs))
 
     def decode(self, ids: bytes) -> str:
         """The text that the tokenizer gives for these ids: their pieces with spaces between."""
@@ -88,7 +101,11 @@ class WordTable:
 
 @lru_cache(maxsize=1)
 def word_table(tokenizer_json: str) -> WordTable:
-    """The table of this Python worker; it lives on for the worker's next tasks."""
+    """The table of this Python worker; it lives on for the worker's next tasks.
+
+    Tasks already fill the cores, so the tokenizer starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTable(tokenizer_json)
 
 
@@ -111,7 +128,7 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         table = word_table(tokenizer_json)
         for batch in batches:
             texts = ["" if t is None else t for t in batch["text"].to_pylist()]
-            for first, part in blocks(texts):
+            for first, part in blocks(texts, BLOCK):
                 ids = list(table.encode(part))
                 decoded = [table.decode(i) for i in ids]
                 yield pa.RecordBatch.from_arrays(

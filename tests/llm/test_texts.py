@@ -18,7 +18,7 @@ from paddock.llm.main_text import fit_main_text, main_text
 from paddock.llm.packing import cut_pieces, improve, pack
 from paddock.llm.surrogates import find, redrawn, replace_personal_data, surrogate, written_like
 from paddock.llm.toxicity import fit_toxicity, toxicity
-from paddock.llm.word_bpe import encode
+from paddock.llm.word_bpe import WordTable, encode, read_tokenizer
 
 ODD_TEXTS = [None, "", " \n", "a", "!!!", "x" * 5000, "İΣς é́ ﬁ 12²", "a\x1cb c", "don't <|endoftext|> stop", "same text", "same text"]
 SCHEMA = "doc_id long, text string"
@@ -61,6 +61,8 @@ def test_language_of_held_out_and_odd_texts(spark, odd):
     found = {r.text: r.found for r in odd.select("text", predict("text").alias("found")).collect()}
     assert all(found[t].lang == "und" and found[t].ambiguous for t in (None, "", " \n", "!!!"))
     assert all(0 <= f.score <= 1 for f in found.values())
+    signs = spark.createDataFrame([("² ½",), ("① Ⅷ 3",)], "text string").select(predict("text")["lang"]).collect()
+    assert [r[0] for r in signs] == ["und", "und"]  # number signs are no letters
 
 
 def test_language_without_training_rows(spark, odd):
@@ -88,6 +90,23 @@ def test_main_text_on_held_out_pages(spark):
     assert [r[0] for r in rows] == ["A & B\n\nOne two three.\n\nFour five six.", "", "", ""]
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<head><title>T</title><p>Hello world.</p>", ["Hello world."]),
+    ("<head><meta x><title>T</title>Bare text", ["Bare text"]),
+    ("<head><title>T</title></head><p>a<svg><path/><text>x</text></svg>b", ["ab"]),
+    ("<article><svg class=i /><p>Hello.</p></article>", ["Hello."]),
+    ("<article><svg class=i/><p>Hello.</p></article>", ["Hello."]),
+    ("<svg><foreignObject><p>label</p></foreignObject></svg><p>Hello.", ["Hello."]),
+])
+def test_open_elements_hide_no_text(page, texts):
+    assert [b.text for b in read_blocks(page)] == texts
+
+
+def test_many_open_elements_take_linear_time():
+    blocks = read_blocks("<font class=f>x" * 20_000 + "<p>y" * 20_000)
+    assert len(blocks) == 20_001 and blocks[-1].ancestors == ("font", ".f", "p")
+
+
 def test_bpe_equals_the_tokenizer(odd, tokenizer_path):
     plain = Tokenizer.from_file(tokenizer_path)
     rows = encode(odd, tokenizer_path).collect()
@@ -99,6 +118,16 @@ def test_bpe_equals_the_tokenizer(odd, tokenizer_path):
         assert row.decoded == plain.decode(ids, skip_special_tokens=False)
 
 
+def test_random_texts_get_the_tokenizers_ids(tokenizer_path, monkeypatch):
+    monkeypatch.setattr("paddock.llm.word_bpe.MAX_WORDS", 3000)  # the table is emptied again and again
+    table, rng = WordTable(read_tokenizer(tokenizer_path)), random.Random(3)
+    texts = ["".join(rng.choices("abcDEé 1 2.,'-!<|>_\t\n#ß¿«»ñ日Σσς ²½", k=rng.randint(0, 40))) for _ in range(8000)]
+    for first in range(0, len(texts), 500):
+        part = texts[first : first + 500]
+        expected = table.tokenizer.encode_batch(part, add_special_tokens=False)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in table.encode(part)] == [e.ids for e in expected]
+
+
 def test_packing_is_whole_gapless_and_tight(spark, tokenizer_path):
     rng = random.Random(4)
     texts = [None, "", *(" ".join(["word"] * rng.randint(0, 90)) for _ in range(300))]
@@ -179,8 +208,27 @@ def test_names_are_replaced_wherever_the_document_repeats_them(spark):
     name = done[0].text.split()[1]
     first, rest = done[0].text.split("Yes Sir. ")
     assert name != "Miller" and first == f"Mr {name} called. Later {name} wrote, and {name.upper()}'s miller ground Smith-{name} flour. "
-    assert rest.endswith("The rest.") and done[0]._replaced == 5 and done[1].text == "Miller alone"
+    assert rest == "The end. The rest." and done[0]._replaced == 4 and done[1].text == "Miller alone"
 
 
 def test_very_long_runs_are_found_whole():
     assert [(a, b) for a, b, _ in find("7" * 40_000)] == [(0, 40_000)]
+
+
+@pytest.mark.parametrize("text, names", [  # made-up names
+    ("Dear Mr Miller", "Miller"), ("Hello Mr Miller", "Miller"), ("So Mr Miller left. Did Mrs Adams stay?", "Miller Adams"),
+    ("Finally Mr Miller", "Miller"), ("Mr J. Miller", "Miller"), ("Mr O'Brien", "O'Brien"), ("Mr van der Berg", "Berg"),
+    ("MR MILLER", "MILLER"), ("Mr\nMiller", "Miller"), ("mr Miller", "Miller"), ("Mr Juan Carlos Garcia Lopez", "Juan Carlos Garcia Lopez"),
+    ("Dr. Maria Lopez and Prof. Dr. Weber", "Maria Lopez Weber"), ("Mr Miller's car. Later Miller came", "Miller Miller"),
+    ("Yes Sir. Then we left", ""), ("We miss Paris", ""), ("Premier Smith", ""), ("a dr house", ""),
+])
+def test_names_after_a_form_of_address(text, names):
+    assert [text[a:b] for a, b, _ in find(text)] == names.split()
+
+
+def test_names_of_different_kinds_get_different_surrogates(spark):
+    names = [a + b for a in "bcdf" for b in "aeiou"]
+    rows = [(i, f"Mr {n.title()} Miller and Mr {m.title()}") for i, (n, m) in enumerate(zip(names, reversed(names), strict=True))]
+    done = [r.text.split() for r in replace_personal_data(spark.createDataFrame(rows, SCHEMA), "secret").collect()]
+    first, last = {r[1] for r in done}, {r[5] for r in done}
+    assert len(first) == len(last) == len(names) and not first & last
