@@ -27,7 +27,7 @@ from paddock.llm.hashing import blocks, mix, ngram_hashes
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 SIZES = (3, 5)
-BLOCK = 1 << 18
+BLOCK = 1 << 17
 RESULT = "lang string, score double, ambiguous boolean"
 #: A letter, or one of a few number signs (², Ⅷ) that the pattern takes for one.
 _LETTER = re.compile(r"[^\W\d_]")

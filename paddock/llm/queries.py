@@ -34,8 +34,16 @@ def held_out(parts: int = 5, part: int = 0) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
+TEXTS_AT_ONCE = "1000"
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for checkpoints. Where spark.checkpoint.dir names none, one inside the warehouse is set."""
+    """The folder for checkpoints. Where spark.checkpoint.dir names none, one inside the warehouse is set.
+
+    Also has Spark send texts to Python in smaller batches than the short rows that its default
+    suits. Every batch is held several times over, on both sides and outside the heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
     return checkpoint_root(spark, fallback=f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
 
 

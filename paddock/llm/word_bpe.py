@@ -24,7 +24,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from paddock.llm.hashing import blocks
 
-MAX_WORDS = 500_000
+MAX_WORDS = 300_000
 BLOCK = 1 << 19
 WORD_END = "</w>"
 #: Lower-case letters of the texts that are split here: ASCII and the accented letters of Latin-1.
