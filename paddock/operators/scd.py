@@ -4,6 +4,7 @@
 ``scd2``   history: per key, versions with half-open validity ``[__START_AT, __END_AT)``; the open
            version has a NULL ``__END_AT``.
 ``current`` the open versions of a history.
+``as_of``  the versions that held on given dates.
 ``rejects`` rows kept out of a target because a key or the sequence is NULL.
 
 Design for skew: both operators first reduce the input with an aggregate whose partial step runs
@@ -129,6 +130,24 @@ def current(history: DataFrame) -> DataFrame:
     return history.where(F.col(END).isNull())
 
 
+def as_of(history: DataFrame, key: str, asked: DataFrame, date: str, columns: dict[str, str]) -> DataFrame:
+    """The version of each ``key`` that held on each date, for the (key, date) pairs in ``asked``.
+
+    Returns key, date and ``columns`` (output name to history column). Pairs with a NULL and pairs that no
+    version covers are left out. Versions and distinct pairs are merged in date order, each pair taking
+    the version that started last, so the work grows with their sum. A hot key sends one row per date.
+    """
+    version = F.struct(F.col(END).alias("end"), *(F.col(source).alias(name) for name, source in columns.items()))
+    started = history.select(key, F.col(START).alias(date), F.lit(False).alias("__asked"), version.alias("__version"))
+    pairs = asked.where(_not_null([key, date])).select(key, date).distinct().withColumn("__asked", F.lit(True))
+    in_order = Window.partitionBy(key).orderBy(date, "__asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = started.unionByName(pairs, allowMissingColumns=True).withColumn(
+        "__version", F.last("__version", ignorenulls=True).over(in_order)
+    )
+    held = F.col("__version").isNotNull() & (F.col("__version.end").isNull() | (F.col(date) < F.col("__version.end")))
+    return merged.where(F.col("__asked") & held).select(key, date, *(F.col(f"__version.{name}").alias(name) for name in columns))
+
+
 def rejects(df: DataFrame, keys: Sequence[str], sequence_by: str | None) -> DataFrame:
     """Rows kept out of a target: reason 'null_key', else 'null_sequence'."""
     reason = F.when(~_not_null(keys), F.lit("null_key"))

@@ -5,7 +5,7 @@ All are joins and aggregates over whole tables; none collects rows to the driver
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,14 +55,26 @@ def late_observations(race_drivers: DataFrame) -> DataFrame:
     ).select("source_path", "result_index", "driver_id", "race_date", "latest_before")
 
 
+def api_base(url: Column) -> Column:
+    """The part of a document's URL in front of its last three segments; NULL if it has fewer."""
+    base = r"(?s)^(.*)/[^/]*/[^/]*/[^/]*\z"
+    return F.when(url.rlike(base), F.regexp_extract(url, base, 1))
+
+
+def race_bases(valid: DataFrame) -> DataFrame:
+    """The API base of every race, from its current document. Races without one are left out."""
+    current_url = F.max(F.struct("source_file_load_date", "source_path", "api_url"))["api_url"]
+    bases = valid.where(F.col("race_id").isNotNull()).groupBy("race_id").agg(current_url.alias("api_url"))
+    return bases.select("race_id", api_base(F.col("api_url")).alias("base_url")).where(F.col("base_url").isNotNull())
+
+
 def missing_rounds(valid: DataFrame) -> DataFrame:
     """Runs of rounds without a valid document, up to the last known round of each season.
 
     A season belongs to the API base in front of the last three segments of ``api_url``.
     """
-    base = r"(?s)^(.*)/[^/]*/[^/]*/[^/]*\z"
-    held = valid.where(F.col("api_url").rlike(base) & F.col("season_year").isNotNull() & (F.col("race_round") >= 1)).select(
-        F.regexp_extract("api_url", base, 1).alias("base_url"), "season_year", "race_round"
+    held = valid.select(api_base(F.col("api_url")).alias("base_url"), "season_year", "race_round").where(
+        F.col("base_url").isNotNull() & F.col("season_year").isNotNull() & (F.col("race_round") >= 1)
     ).distinct()
     previous = F.lag("race_round", 1, 0).over(Window.partitionBy("base_url", "season_year").orderBy("race_round"))
     gaps = held.withColumn("first_round", previous + 1).withColumn("last_round", F.col("race_round") - 1)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.casts import strict_int
-from paddock.operators.scd import current
+from paddock.operators.scd import as_of, current
 from paddock.plans.documents import load_stamp
 
 
@@ -120,24 +120,18 @@ def results_as_raced(fact: DataFrame, dim_drivers: DataFrame, dim_teams: DataFra
 
     Each dimension adds its version valid on that day, or nulls where there is none.
     """
-    rows = fact.select(
+    fact_columns = [
         "race_id", "driver_id", "season_year", "race_date", "team_id", "circuit_id", "driver_race_final_position", "driver_race_points"
-    )
+    ]
+    rows = fact.select(*fact_columns)
     versions = [
         (dim_drivers, "driver_id", {"driver_name": "name", "driver_surname": "surname", "driver_number": "number"}),
         (dim_teams, "team_id", {"team_name": "name"}),
         (dim_circuits, "circuit_id", {"circuit_name": "name", "lap_record": "lap_record"}),
     ]
     for dim, key, names in versions:
-        version = dim.select(
-            F.col(key).alias("_key"), F.col("__START_AT").alias("_start"), F.col("__END_AT").alias("_end"),
-            *(F.col(source).alias(name) for name, source in names.items()),
-        )
-        held = (F.col(key) == F.col("_key")) & (F.col("_start") <= F.col("race_date")) & (
-            F.col("_end").isNull() | (F.col("race_date") < F.col("_end"))
-        )
-        rows = rows.join(version, held, "left").drop("_key", "_start", "_end")
-    return rows
+        rows = rows.join(as_of(dim, key, rows, "race_date", names), [key, "race_date"], "left")
+    return rows.select(*fact_columns, *(name for _, _, names in versions for name in names))
 
 
 def driver_career(fact: DataFrame, dim_drivers: DataFrame) -> DataFrame:
@@ -187,3 +181,29 @@ def teammate_duels(fact: DataFrame) -> DataFrame:
         F.count_if(F.col("pos_a") < F.col("pos_b")).alias("a_ahead"),
         F.count_if(F.col("pos_b") < F.col("pos_a")).alias("b_ahead"),
     )
+
+
+def championship_by_round(fact: DataFrame, race_bases: DataFrame) -> DataFrame:
+    """Every driver's points, rank and gap to the leader after each round of each championship.
+
+    ``race_bases`` gives the API base of every race, which tells championships of one season apart. A
+    driver is listed from their first round on, also after rounds they missed. Equal points share a rank.
+    """
+    championship = ["base_url", "season_year"]
+    rows = fact.where(F.col("season_year").isNotNull() & F.col("race_round").isNotNull()).join(race_bases, "race_id")
+    scored = rows.groupBy(*championship, "race_round", "driver_id").agg(
+        F.sum(F.coalesce(F.col("driver_race_points").cast("double"), F.lit(0.0))).alias("scored")
+    )
+    entered = scored.groupBy(*championship, "driver_id").agg(F.min("race_round").alias("first_round"))
+    rounds = scored.select(*championship, "race_round").distinct()
+    listed = entered.join(rounds, championship).where("race_round >= first_round").drop("first_round")
+    so_far = Window.partitionBy(*championship, "driver_id").orderBy("race_round")
+    this_round = Window.partitionBy(*championship, "race_round")
+    totals = listed.join(scored, [*championship, "race_round", "driver_id"], "left").withColumn(
+        "points", F.sum(F.coalesce("scored", F.lit(0.0))).over(so_far)
+    )
+    return totals.select(
+        *championship, "race_round", "driver_id", "points",
+        F.rank().over(this_round.orderBy(F.desc("points"))).alias("rank"),
+        (F.max("points").over(this_round) - F.col("points")).alias("gap"),
+    )

@@ -204,6 +204,11 @@ def results_as_raced(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.results_as_raced(run.fact, run.dim_drivers, run.dim_teams, run.dim_circuits)
 
 
+def championship_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = race_run(spark, tables_dir)
+    return summaries.championship_by_round(run.fact, analysis.race_bases(documents.valid_races(run.valid_wide)))
+
+
 def standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.standings(race_run(spark, tables_dir).driver_summary())
 

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from paddock import queries
 from paddock.functions.casts import strict_date, strict_int
 from paddock.functions.rescue import parse_with_rescue, race_document_schema
 from paddock.plans import analysis, jobs, summaries
@@ -36,6 +37,34 @@ def test_results_show_the_versions_of_race_day(spark):
     assert got == {"r1": (7, None, "Ring"), "r2": (9, "Team", "Ring"), "r3": (None, None, None)}
 
 
+def test_versions_are_found_in_date_order(spark, sf001):
+    """Against a comparison of every result with every version, on all races."""
+    run = queries.race_run(spark, sf001)
+    found = summaries.results_as_raced(run.fact, run.dim_drivers, run.dim_teams, run.dim_circuits).checkpoint()
+    assert found.count() == run.fact.count()
+    for dim, key, name, column in [(run.dim_drivers, "driver_id", "driver_number", "number"), (run.dim_teams, "team_id", "team_name", "name"),
+                                   (run.dim_circuits, "circuit_id", "lap_record", "lap_record")]:
+        version = dim.select(F.col(key).alias("k"), F.col("__START_AT").alias("a"), F.col("__END_AT").alias("b"), F.col(column).alias("v"))
+        held = (F.col(key) == F.col("k")) & (F.col("a") <= F.col("race_date")) & (F.col("b").isNull() | (F.col("race_date") < F.col("b")))
+        assert found.join(version, held, "left").where(~F.col(name).eqNullSafe(F.col("v"))).count() == 0
+        assert found.where(F.col(name).isNotNull()).count() > 0
+
+
+def test_championship_lists_drivers_who_miss_rounds(spark):
+    url = "https://h.test/api/{}/2024/1/race"
+    day = dt.datetime(2024, 1, 1)
+    valid = spark.createDataFrame(
+        [("r1", url.format("old"), day, "z"), ("r1", url.format("s"), day, "zz"), ("r2", url.format("s"), day, "b"),
+         ("r3", url.format("s"), day, "c"), ("r4", "short", day, "d"), (None, url.format("s"), day, "e")],
+        "race_id string, api_url string, source_file_load_date timestamp, source_path string")
+    fact = spark.createDataFrame(
+        [("r1", "a", 2024, 1, 5.0), ("r1", "b", 2024, 1, None), ("r2", "b", 2024, 3, 5.0), ("r3", "c", 2024, 3, 2.5),
+         ("r4", "a", 2024, 4, 9.0), ("r2", "d", None, 3, 9.0), ("r2", "d", 2024, None, 9.0)],
+        "race_id string, driver_id string, season_year int, race_round int, driver_race_points float")
+    got = sorted(tuple(r)[2:] for r in summaries.championship_by_round(fact, analysis.race_bases(valid)).collect())
+    assert got == [(1, "a", 5.0, 1, 0.0), (1, "b", 0.0, 2, 5.0), (3, "a", 5.0, 1, 0.0), (3, "b", 5.0, 1, 0.0), (3, "c", 2.5, 3, 2.5)]
+
+
 def test_casts_refuse_a_final_line_break(spark):
     row = spark.createDataFrame([("1\n", "2024-03-02\n", "+7", "2024-03-02")], "a string, b string, c string, d string").select(
         strict_int(F.col("a")), strict_date(F.col("b")), strict_int(F.col("c")), strict_date(F.col("d"))).first()
