@@ -165,11 +165,26 @@ def fetch_and_land(spark: SparkSession, requests: DataFrame, transport: fetching
     """
     answers_path = os.path.join(run_root, "answers")
     fetching.fetch_documents(requests, transport).write.mode("overwrite").parquet(answers_path)
-    answers = spark.read.parquet(answers_path)
-    manifest = fetching.land_documents(answers, landing_root, prefix)
-    manifest.write.mode("overwrite").parquet(os.path.join(run_root, "manifest"))
-    landed = spark.read.parquet(os.path.join(run_root, "manifest")).select("request_id", F.col("path").alias("landed_path"))
-    return answers.join(landed, "request_id", "left").select("request_id", "url", "status_code", "ok", "landed_path")
+    return _landed(spark.read.parquet(answers_path), landing_root, run_root, prefix)
+
+
+def _landed(answers: DataFrame, landing_root: str, run_root: str, prefix: str, *more: str) -> DataFrame:
+    """Land the successful answers; per request, its answer and where it landed."""
+    manifest_path = os.path.join(run_root, "manifest")
+    fetching.land_documents(answers, landing_root, prefix).write.mode("overwrite").parquet(manifest_path)
+    landed = answers.sparkSession.read.parquet(manifest_path).select("request_id", F.col("path").alias("landed_path"))
+    return answers.join(landed, "request_id", "left").select("request_id", "url", *more, "status_code", "ok", "landed_path")
+
+
+def fetch_with_retries(requests: DataFrame, transport: fetching.Transport, landing_root: str, run_root: str,
+                       max_calls: int = 5, first_wait: float = 1.0, prefix: str = fetching.DEFAULT_PREFIX) -> DataFrame:
+    """Fetch every queued request, repeating failed calls, and land each successful answer once.
+
+    ``run_root`` keeps the calls of this set of requests, so a stopped run can be started again without
+    repeating a call that was answered. Returns request_id, url, calls, status_code, ok, landed_path.
+    """
+    answers = fetching.fetch_with_retries(requests, transport, os.path.join(run_root, "calls"), max_calls, first_wait)
+    return _landed(answers, landing_root, run_root, prefix, "calls")
 
 
 def workflow(spark: SparkSession, requests: DataFrame, transport: fetching.Transport, landing_root: str,

@@ -56,3 +56,9 @@ def has_data(spark: SparkSession, path: str) -> bool:
     if not fs.exists(hadoop_path):
         return False
     return any(not status.getPath().getName().startswith(("_", ".")) for status in fs.listStatus(hadoop_path))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` ran to its end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 from pyspark.sql import functions as F
 
+from paddock.plans import jobs
 from paddock.sources import fetch as fetching
 
 REQUESTS = "request_id bigint, series string, season string, round string, base_url string"
@@ -45,3 +47,33 @@ def test_urls_status_and_landing(spark, tmp_path):
             assert fh.read() == '{"season": 2024}'
     leftovers = [f for _, _, fs in os.walk(tmp_path) for f in fs if f.endswith(".tmp")]
     assert leftovers == []
+
+
+def test_retries_wait_keep_the_rate_and_end_with_a_final_answer(spark, tmp_path):
+    """A made-up API: each request meets the statuses of its round in turn, the last one for good."""
+    statuses = {"1": [200], "2": [503, 200], "3": [429, None, 404], "4": [500], "5": [301]}
+    log = tmp_path / "log"
+    log.mkdir()
+
+    def ask(request):
+        script = statuses[request["url"].split("/")[-2]]
+        earlier = [f for f in os.listdir(log) if f.startswith(f"{request['request_id']}-")]
+        (log / f"{request['request_id']}-{len(earlier)}-{time.time()}").touch()
+        status = script[min(len(earlier), len(script) - 1)]
+        return status, "application/json", '{"season": 2024}', None, 1.5 if status == 503 else None
+
+    rounds = ["1", "2", "3", "4", "5", None] * 5
+    rows = [(i, "s1", "2024", n, "https://api.example.test/s1") for i, n in enumerate(rounds)]
+    requests = spark.createDataFrame(rows, REQUESTS)
+    transport = fetching.transport_of(ask, rate_per_host=20.0, workers_per_host=2)
+    for _ in range(2):  # the second run finds all calls stored and makes none
+        got = jobs.fetch_with_retries(requests, transport, str(tmp_path / "landing"), str(tmp_path / "run"), max_calls=4, first_wait=0.1).collect()
+        expected = {"1": (1, 200, True), "2": (2, 200, True), "3": (3, 404, False), "4": (4, 500, False), "5": (1, 301, False), None: (0, None, False)}
+        assert {r.request_id: (r.calls, r.status_code, r.ok) for r in got} == {i: expected[n] for i, n in enumerate(rounds)}
+        calls = [tuple(map(float, f.split("-"))) for f in os.listdir(log)]
+        assert len(calls) == 5 * (1 + 2 + 3 + 4 + 1)
+    assert len({r.landed_path for r in got if r.landed_path}) == 2
+    times = sorted(t for _, _, t in calls)
+    assert all(later - earlier >= 0.49 for earlier, later in zip(times, times[11:]))  # 12 calls take 10 turns of 0.05 s
+    at = {(int(i), int(n)): t for i, n, t in calls}
+    assert all(at[i, 1] - at[i, 0] >= 1.5 for i, n in enumerate(rounds) if n == "2")
