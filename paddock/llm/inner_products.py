@@ -1,7 +1,9 @@
 """Exact search for the largest inner products of integer vectors.
 
-Candidates are sorted by falling length and cut into bands; every block of queries meets every
-band, so memory is bounded however many vectors there are. Within a band the vectors are taken in
+Candidates are sorted by falling length and cut into bands, and queries are dealt into blocks, so memory
+is bounded however many vectors there are. Every block meets the band of the longest vectors first. Each
+query's k-th best score there is a floor: a block then meets only the bands whose length lets one of its
+queries reach its floor, and starts there from its floors. Within a band the vectors are taken in
 runs from long to short. A rotation along the singular vectors of all candidates gathers most of a
 vector's weight in its first components. The inner product over these, plus the product of the
 remaining lengths (the Cauchy-Schwarz inequality), bounds the score from above, and only pairs
@@ -58,17 +60,20 @@ def rotation(bands: DataFrame, size: int) -> np.ndarray:
 
 
 def search_band(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, turn: np.ndarray, k: int
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, turn: np.ndarray, k: int, floors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query index, candidate id and score of each query's k best candidates in a band sorted by falling length."""
+    """Query index, candidate id and score of each query's k best candidates in a band sorted by falling length.
+
+    Scores below a query's floor are left out.
+    """
     head = max(1, len(turn) // 2)
     q, x = queries @ turn, vectors @ turn
     q_length, x_length = np.linalg.norm(q, axis=1), np.linalg.norm(x, axis=1)
     q_rest, x_rest = np.linalg.norm(q[:, head:], axis=1), np.linalg.norm(x[:, head:], axis=1)
     exact = float if q_length.max() * x_length.max() < 2.0**52 else np.int64
     slack = 1e-9 * (1 + q_length.max() * x_length.max())
-    best = np.full(len(queries), -np.inf)
-    found = []
+    best = floors.copy()
+    found = [(np.zeros(0, dtype=np.int64),) * 3]
     for first in range(0, len(ids), RUN):
         run = first + np.argsort(ids[first : first + RUN], kind="stable")
         active = np.flatnonzero(q_length * x_length[run].max() + slack >= best)
@@ -96,13 +101,44 @@ def search_band(
     return of[top], candidates[top], scores[top]
 
 
-def largest_inner_products(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
+def _with_floors(blocks: DataFrame, candidates: DataFrame, turn: np.ndarray, k: int) -> DataFrame:
+    """Adds each query's k-th best score among the longest vectors, and ``reach``: shorter vectors can't matter to the block."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples():
+                query_ids, queries = _unpack(row.query_ids, row.queries)
+                floors = np.full(len(queries), -np.inf)
+                of, _, scores = search_band(query_ids, queries, *_unpack(row.ids, row.vectors), turn, k, floors)
+                full = np.bincount(of, minlength=len(queries)) == k
+                least = np.full(len(queries), np.inf)
+                np.minimum.at(least, of, scores)
+                floors[full] = least[full]
+                lengths = np.linalg.norm(queries.astype(float), axis=1)
+                reach = np.where(lengths > 0, floors / np.maximum(lengths, 1.0), -np.inf).min()
+                yield pd.DataFrame({"block": [row.block], "query_ids": [row.query_ids], "queries": [row.queries],
+                                    "floors": [floors.tobytes()], "reach": [reach - 1e-9 * abs(reach) if np.isfinite(reach) else reach]})
+
+    longest = F.broadcast(candidates.where("band = 0"))  # one row, which holds one band
+    return blocks.withColumn("band", F.lit(0).cast("long")).join(longest, "band").mapInPandas(
+        run, "block long, query_ids binary, queries binary, floors binary, reach double"
+    )
+
+
+def meetings(blocks: DataFrame, bands: DataFrame, count: int) -> DataFrame:
+    """The pairs of a block (block, reach) and a band (band, longest) in which a query can reach its floor."""
+    every = blocks.select("block", "reach", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))).alias("band"))
+    return every.join(bands, "band").where("longest >= reach").select("block", "band")
+
+
+def largest_inner_products(vectors: DataFrame, is_query: str, k: int, band_rows: int = BAND) -> DataFrame:
     """For each query the k candidates with the largest inner product; ties go to the smaller vec_id.
 
     ``vectors`` holds vec_id and vector (array of long); ``is_query`` is a condition on vec_id.
     Every vector is a candidate, except for queries with its own vec_id. Rows with a null id or
     vector, or a null component, take no part. Of repeated ids one row counts, the largest vector.
-    Shorter vectors are filled up with zeros. Returns query_id, rank (from 1), vec_id and score.
+    Shorter vectors are filled up with zeros. ``band_rows`` vectors meet a block of queries in one step;
+    it changes memory and speed only. Returns query_id, rank (from 1), vec_id and score.
     """
     valid = vectors.where("vec_id is not null and vector is not null and not exists(vector, x -> x is null)")
     valid = valid.groupBy("vec_id").agg(F.max("vector").alias("vector"))
@@ -111,21 +147,24 @@ def largest_inner_products(vectors: DataFrame, is_query: str, k: int) -> DataFra
     counts = numbered.agg(
         F.count("*").alias("rows"), F.count_if(F.expr(is_query)).alias("queries"), F.max(F.size("vector")).alias("size")
     ).first()
-    size, bands = max(1, counts["size"] or 0), max(1, -(-counts["rows"] // BAND))
-    candidates = _packed(numbered.withColumn("band", F.floor(F.col("row") / BAND)), "band", size)
+    size, count = max(1, counts["size"] or 0), max(1, -(-counts["rows"] // band_rows))
+    numbered = numbered.withColumn("band", F.floor(F.col("row") / band_rows))
+    candidates = _packed(numbered, "band", size).checkpoint()
     turn = rotation(candidates, size)
     dealt = numbered.where(is_query).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(-(-counts["queries"] // QUERIES) or 1)))
-    blocks = _packed(dealt, "block", size).select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    blocks = blocks.withColumn("band", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(bands - 1).cast("long"))))
+    blocks = _packed(dealt, "block", size).select("block", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    blocks = _with_floors(blocks, candidates, turn, k).checkpoint()
+    longest = numbered.groupBy("band").agg(F.sqrt(-F.min("shortness")).alias("longest"))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
                 query_ids, queries = _unpack(row.query_ids, row.queries)
                 ids, found = _unpack(row.ids, row.vectors)
-                of, near, scores = search_band(query_ids, queries, ids, found, turn, k)
+                of, near, scores = search_band(query_ids, queries, ids, found, turn, k, np.frombuffer(row.floors))
                 yield pd.DataFrame({"query_id": query_ids[of], "vec_id": near, "score": scores})
 
-    found = blocks.join(candidates, "band").mapInPandas(search, "query_id long, vec_id long, score long")
+    met = meetings(blocks, longest, count).join(blocks.drop("reach"), "block").join(candidates, "band")
+    found = met.mapInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -14,7 +14,7 @@ from paddock.llm import near_duplicates
 from paddock.llm.bag_minhash import agreement, shingles, signatures, weighted_jaccard
 from paddock.llm.components import components
 from paddock.llm.edit_fingerprints import compare_with_next, edited, near_texts
-from paddock.llm.inner_products import largest_inner_products
+from paddock.llm.inner_products import largest_inner_products, meetings
 from paddock.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from paddock.llm.sharding import number_rows, permute, shard
 
@@ -166,11 +166,32 @@ def test_inner_products_equal_brute_force(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(700, None), (701, [1, None]), (None, [1, 2]), (5, rows[5][1])]
     found = largest_inner_products(spark.createDataFrame([*rows, *odd], "vec_id long, vector array<long>"), "vec_id % 50 = 0", k=7).collect()
-    for query in range(0, 700, 50):
+    _equal_brute_force(found, vectors, 50)
+
+
+def _equal_brute_force(found, vectors, step):
+    for query in range(0, len(vectors), step):
         scores = vectors @ vectors[query]
-        best = sorted((-scores[i], i) for i in range(700) if i != query)[:7]
+        best = sorted((-scores[i], i) for i in range(len(vectors)) if i != query)[:7]
         assert [(-r.score, r.vec_id) for r in sorted((r for r in found if r.query_id == query), key=lambda r: r["rank"])] == best
-    assert len(found) == 14 * 7
+    assert len(found) == len(range(0, len(vectors), step)) * 7
+
+
+def test_inner_products_over_many_bands(spark):
+    """Lengths fall fast, so all but the first bands are out of reach, and ties run across bands."""
+    rng = np.random.default_rng(8)
+    vectors = rng.integers(-9, 10, (600, 5)) * np.repeat([400, 40, 4], [100, 100, 400])[:, None]
+    vectors[90:210], vectors[550] = vectors[90], 0
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
+    _equal_brute_force(largest_inner_products(table, "vec_id % 50 = 0", k=7, band_rows=32).collect(), vectors, 50)
+    assert largest_inner_products(table.limit(0), "vec_id % 50 = 0", k=7).count() == 0
+    assert largest_inner_products(table.limit(5), "vec_id % 50 = 0", k=7).count() <= 4
+
+
+def test_bands_out_of_reach_are_skipped(spark):
+    blocks = spark.createDataFrame([(0, 5.0), (1, float("-inf"))], "block long, reach double")
+    bands = spark.createDataFrame([(0, 9.0), (1, 5.0), (2, 4.9)], "band long, longest double")
+    assert sorted(map(tuple, meetings(blocks, bands, 3).collect())) == [(0, 0), (0, 1), (1, 0), (1, 1), (1, 2)]
 
 
 def test_permutation_is_exact_and_invertible():
