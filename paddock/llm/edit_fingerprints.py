@@ -201,7 +201,8 @@ def near_texts(documents: DataFrame, share: float = 0.05) -> DataFrame:
             pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("text").alias(f"{end}_text")), end)
         most = F.floor(F.greatest(F.char_length("a_text"), F.char_length("b_text")) * share)
         alike = pairs.where(F.abs(F.char_length("a_text") - F.char_length("b_text")) <= most)
-        return alike.where(F.levenshtein("a_text", "b_text") <= most).select("a", "b").checkpoint()
+        # With a limit the distance takes time in proportion to it, and is -1 beyond.
+        return alike.where(F.call_function("levenshtein", "a_text", "b_text", most.cast("int")) >= 0).select("a", "b").checkpoint()
 
     meeting = meeting_texts(texts.select("id", buckets("text").alias("buckets")).checkpoint()).checkpoint()
     classes = meeting.select("id", F.col("id").alias("class"))

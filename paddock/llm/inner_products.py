@@ -109,7 +109,7 @@ def _with_floors(blocks: DataFrame, candidates: DataFrame, turn: np.ndarray, k:
             for row in frame.itertuples():
                 query_ids, queries = _unpack(row.query_ids, row.queries)
                 floors = np.full(len(queries), -np.inf)
-                of, _, scores = search_band(query_ids, queries, *_unpack(row.ids, row.vectors), turn, k, floors)
+                of, _, scores = search_band(query_ids, queries, *_unpack(*longest), turn, k, floors)
                 full = np.bincount(of, minlength=len(queries)) == k
                 least = np.full(len(queries), np.inf)
                 np.minimum.at(least, of, scores)
@@ -119,10 +119,8 @@ def _with_floors(blocks: DataFrame, candidates: DataFrame, turn: np.ndarray, k:
                 yield pd.DataFrame({"block": [row.block], "query_ids": [row.query_ids], "queries": [row.queries],
                                     "floors": [floors.tobytes()], "reach": [reach - 1e-9 * abs(reach) if np.isfinite(reach) else reach]})
 
-    longest = F.broadcast(candidates.where("band = 0"))  # one row, which holds one band
-    return blocks.withColumn("band", F.lit(0).cast("long")).join(longest, "band").mapInPandas(
-        run, "block long, query_ids binary, queries binary, floors binary, reach double"
-    )
+    longest = candidates.where("band = 0").select("ids", "vectors").first()  # one band, however many there are
+    return blocks.mapInPandas(run, "block long, query_ids binary, queries binary, floors binary, reach double")
 
 
 def meetings(blocks: DataFrame, bands: DataFrame, count: int) -> DataFrame:
