@@ -97,3 +97,9 @@ def test_replay_with_widened_points_matches_brute_force(spark, sf001):
     expected = {p: (brute.rescue_reason(t, narrow)[0], brute.rescue_reason(t, wide)[0]) for p, t in quarantined.items()}
     assert got == expected
     assert any(old == "type_mismatch" and new is None for old, new in got.values())
+
+
+def test_text_is_parsed_once_into_a_variant(spark):
+    parsed = parse_with_rescue(spark.range(1).selectExpr("concat('{}', id) AS value"))
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("VariantExpressionEvalUtils.parseJson(") == 1
