@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paddock.plans import documents
 from paddock.sources import landing
 from paddock.plans import jobs
+from paddock.streaming import ingest as streams
 
 WRITES = "file_id bigint, path string, modified_at timestamp, size_bytes bigint, content string"
 
@@ -35,6 +36,41 @@ def test_directory_scan_selects_json_at_any_depth(spark, tmp_path):
     assert set(got) == expected
 
 
+def _put(root, path, content, day):
+    target = root / path
+    target.parent.mkdir(parents=True, exist_ok=True)
+    target.write_bytes(content)
+    seconds = dt.datetime(2025, 1, day, tzinfo=dt.timezone.utc).timestamp() + 0.25
+    os.utime(target, (seconds, seconds))
+
+
+def test_directory_stream_reads_every_new_path_once(spark, tmp_path):
+    """Also files much older than the newest one seen, and no path twice."""
+    root, found = tmp_path / "landing", str(tmp_path / "found")
+
+    def run():
+        stream = landing.stream_directory(spark, str(root), found, max_files_per_trigger=2)
+        streams.await_all([streams.start_sink(stream, str(tmp_path / "tables"), str(tmp_path / "ck"), "texts")])
+        rows = spark.read.parquet(str(tmp_path / "tables" / "texts"))
+        return sorted(rows.select("source_path", "source_file_name", "source_file_load_date", F.hex("value")).collect())
+
+    # Made-up files: odd names, hidden ones, and bytes that are not UTF-8.
+    for path, content in {"a b/c+d %41é.json": b'{"season": 1}', "a/b/c/x.json": b"\xff\xfe{", "top.json": b"{}\r\n", "empty.json": b"",
+                          "_hidden/x.json": b"{}", ".x.json": b"{}", "_x.json": b"{}", "x.JSON": b"{}", "_k=1/y.json": b"{}"}.items():
+        _put(root, path, content, 30)
+    listed = landing.scan_directory(spark, str(root)).select("source_path", "source_file_name", "source_file_load_date", F.hex("value"))
+    first = run()
+    assert first == sorted(listed.collect()) and len(first) == 4
+    assert run() == first
+
+    _put(root, "a/late.json", b'{"season": 2}', 1)
+    _put(root, "top.json", b'{"season": 3}', 31)
+    _put(root, "empty.json", b'{"season": 4}', 31)
+    second = run()
+    assert [r.source_path for r in second if r not in first] == ["a/late.json"] and len(second) == 5
+    assert spark.read.parquet(found).count() == 6
+
+
 def test_file_selection_latest_write_wins(spark):
     t = dt.datetime(2025, 1, 1)
     rows = [("p.json", t, "{}"), ("p.json", t + dt.timedelta(days=1), "{ }"), ("q.json", t, "")]
