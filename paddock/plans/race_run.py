@@ -87,10 +87,12 @@ class RaceRun:
         return model.fact_race_results(self.results)
 
     def driver_summary(self, best_order: str = "numeric") -> DataFrame:
-        return summaries.driver_summary(self.fact, self.dim_drivers, self.dim_teams, best_order, self.loaded_at)
+        fact = model.fact_race_results(self.results, summaries.DRIVER_FACTS)
+        return summaries.driver_summary(fact, self.dim_drivers, self.dim_teams, best_order, self.loaded_at)
 
     def team_summary(self) -> DataFrame:
-        return summaries.team_summary(self.fact, self.dim_teams, self.loaded_at)
+        fact = model.fact_race_results(self.results, summaries.TEAM_FACTS)
+        return summaries.team_summary(fact, self.dim_teams, self.loaded_at)
 
     def circuit_summary(self) -> DataFrame:
         return summaries.circuit_summary(self.fact, self.dim_circuits, self.loaded_at)

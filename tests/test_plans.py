@@ -35,3 +35,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(landing.file_selection(writes))
     schemas = [part.split("]")[0] for part in plan.split("ReadSchema: ")[1:]]
     assert schemas and all("content" not in s for s in schemas)
+
+
+def test_summaries_shuffle_only_the_results_columns_they_read(spark, sf001):
+    run = RaceRun(landing.landed_from_writes(spark.read.parquet(os.path.join(sf001, "race_files.parquet"))))
+    assert "driver_race_fast_lap" in _plan(run.fact)
+    assert "driver_race_fast_lap" not in _plan(run.driver_summary())
+    assert "driver_race_fast_lap" not in _plan(run.team_summary())
