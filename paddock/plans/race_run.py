@@ -95,4 +95,5 @@ class RaceRun:
         return summaries.team_summary(fact, self.dim_teams, self.loaded_at)
 
     def circuit_summary(self) -> DataFrame:
-        return summaries.circuit_summary(self.fact, self.dim_circuits, self.loaded_at)
+        fact = model.fact_race_results(self.results, summaries.CIRCUIT_FACTS)
+        return summaries.circuit_summary(fact, self.dim_circuits, self.loaded_at)

@@ -42,3 +42,4 @@ def test_summaries_shuffle_only_the_results_columns_they_read(spark, sf001):
     assert "driver_race_fast_lap" in _plan(run.fact)
     assert "driver_race_fast_lap" not in _plan(run.driver_summary())
     assert "driver_race_fast_lap" not in _plan(run.team_summary())
+    assert "driver_race_points" not in _plan(run.circuit_summary())
