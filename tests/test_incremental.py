@@ -1,10 +1,14 @@
-"""How micro-batches are applied: read once, and without one task taking a whole hot key."""
+"""How micro-batches are read and applied: once, on all cores, and without one task taking a whole hot key."""
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import functions as F
 
-from paddock.streaming import incremental
+from paddock.session import SCAN_TASKS
+from paddock.streaming import incremental, ingest
 
 
 def _stored(spark, path, rows):
@@ -46,3 +50,24 @@ def test_a_batch_rebuilds_only_its_own_buckets(spark, tmp_path):
         incremental.recompute_history(spark, rows, store, target, lambda r: built.append(r.count()) or build(r), ["key"])
     assert built == [4, 2]
     assert {tuple(r) for r in spark.read.parquet(target).select("key", "value").collect()} == {("a", 1), ("b", 0), ("c", 0), ("d", 0)}
+
+
+def test_resolved_documents_are_parsed_by_several_tasks_for_each_core(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "DOCUMENTS_PER_FILE", 5)
+    log, reads = str(tmp_path / "log"), str(tmp_path / "reads")
+    stamp = dt.datetime(2026, 3, 1, 12)
+    writes = [(n, f"{n}.json", stamp, 2, "{}", stamp.date()) for n in range(200)]  # made up for the test
+    spark.createDataFrame(writes, ingest.WRITE_LOG_SCHEMA).coalesce(1).write.parquet(log)
+    before = spark.conf.get(SCAN_TASKS, None)
+    spark.conf.unset(SCAN_TASKS)
+    try:
+        ingest.resolve_write_log(spark, log, reads, str(tmp_path / "ck"))
+        raw = ingest.raw_stream_from_write_log(spark, reads)
+        ingest.await_all([ingest.start_sink(raw, str(tmp_path), str(tmp_path / "checkpoints"), "raw_race")])
+    finally:
+        spark.conf.unset(SCAN_TASKS)
+        if before is not None:
+            spark.conf.set(SCAN_TASKS, before)
+    parts = [name for name in os.listdir(tmp_path / "raw_race") if name.endswith(".parquet")]
+    assert len(parts) >= 3 * spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(str(tmp_path / "raw_race")).count() == 200
