@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 
 from pyspark.sql import functions as F
 
+from paddock.plans import jobs
 from paddock.session import SCAN_TASKS
 from paddock.streaming import incremental, ingest
 
@@ -71,3 +73,10 @@ def test_resolved_documents_are_parsed_by_several_tasks_for_each_core(spark, tmp
     parts = [name for name in os.listdir(tmp_path / "raw_race") if name.endswith(".parquet")]
     assert len(parts) >= 3 * spark.sparkContext.defaultParallelism
     assert spark.read.parquet(str(tmp_path / "raw_race")).count() == 200
+
+
+def test_a_delivery_is_applied_to_all_tables_at_the_same_time(spark, tmp_path, monkeypatch):
+    together = threading.Barrier(len(jobs.INCREMENTAL_TABLES), timeout=20)
+    monkeypatch.setattr(jobs, "table_applier", lambda *_: lambda rows, batch_id: together.wait())
+    jobs.apply_observations(spark, str(tmp_path), {source: None for source, *_ in jobs.INCREMENTAL_TABLES.values()}, 0)
+    assert not together.broken
