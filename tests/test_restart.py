@@ -15,7 +15,7 @@ from paddock import queries
 from paddock.plans import jobs
 from paddock.session import has_data
 from paddock.sources import landing
-from paddock.streaming import ingest
+from paddock.streaming import incremental, ingest
 
 STAMP = "2027-01-01 00:00:00"
 TABLES = ingest.RAW_TABLES + jobs.CURATED_TABLES + jobs.SUMMARY_TABLES
@@ -65,3 +65,17 @@ def test_a_killed_run_is_mended_by_the_next(spark, tmp_path, uninterrupted, reac
     assert not has_data(spark, root + "/tables/circuit_summary")
     jobs.full_run(spark, landed, root + "/tables", root + "/checkpoints", STAMP, n_buckets=8)
     assert _rows(spark, root) == expected
+
+
+@pytest.mark.parametrize("kind", ["sink", "batches"])
+def test_a_stream_killed_at_its_first_offsets_starts_again(spark, tmp_path, kind):
+    source, checkpoint = str(tmp_path / "source"), tmp_path / "checkpoints" / "copy"
+    spark.range(5).write.parquet(source)
+    (checkpoint / "offsets").mkdir(parents=True)
+    (checkpoint / "offsets" / ".0.made-up.tmp").write_text("v1")  # made up: what a kill in the middle of the write leaves
+    stream = spark.readStream.schema("id bigint").parquet(source)
+    if kind == "sink":
+        ingest.start_sink(stream, str(tmp_path), str(tmp_path / "checkpoints"), "copy").awaitTermination()
+    else:
+        incremental.run_stream(stream, str(checkpoint), lambda batch, _: batch.write.parquet(str(tmp_path / "copy")))
+    assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "copy")).collect()) == [0, 1, 2, 3, 4]
